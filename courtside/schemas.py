@@ -57,14 +57,15 @@ STAT_BODY_DDL = f"data ARRAY<{STAT_LINE_DDL}>, meta {META_DDL}"
 
 
 def struct_type(ddl: str) -> StructType:
-    """Parse a column-list DDL string into a StructType."""
+    """Parse a column-list DDL string into a StructType (needs an active session)."""
     return StructType.fromDDL(ddl)
 
 
-GAME_PAGES_SCHEMA = struct_type(GAME_PAGES_DDL)
-STAT_PAGES_SCHEMA = struct_type(STAT_PAGES_DDL)
-FETCH_LOG_SCHEMA = struct_type(FETCH_LOG_DDL)
-WATCHLISTS_SCHEMA = struct_type(WATCHLISTS_DDL)
-ID_LISTS_SCHEMA = struct_type(ID_LISTS_DDL)
-GAME_BODY_SCHEMA = struct_type(GAME_BODY_DDL)
-STAT_BODY_SCHEMA = struct_type(STAT_BODY_DDL)
+# Readers and parsers accept these DDL strings directly.
+GAME_PAGES_SCHEMA = GAME_PAGES_DDL
+STAT_PAGES_SCHEMA = STAT_PAGES_DDL
+FETCH_LOG_SCHEMA = FETCH_LOG_DDL
+WATCHLISTS_SCHEMA = WATCHLISTS_DDL
+ID_LISTS_SCHEMA = ID_LISTS_DDL
+GAME_BODY_SCHEMA = GAME_BODY_DDL
+STAT_BODY_SCHEMA = STAT_BODY_DDL
