@@ -28,7 +28,7 @@ def calendar_date(text) -> Column:
     The text is cut rather than parsed as a timestamp, so a midnight-UTC date never shifts to
     the previous day in a session with another time zone.  Malformed text gives null.
     """
-    return F.try_to_date(F.substring(_c(text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_c(text), 1, 10), "yyyy-MM-dd")
 
 
 def team_label(name, team_id) -> Column:

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import flatten, merge
+from courtside.plans import games as plans_games
+from courtside.plans import lines as plans_lines
 from courtside.plans import reports
 from courtside.session import new_output_dir
 from courtside.sources import files
@@ -57,3 +60,179 @@ def player_total_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def steals_per_game(spark: SparkSession, folder: str) -> DataFrame:
     return reports.steals_per_game(*_pages(spark, folder))
+
+
+# ---- stored tables -------------------------------------------------------------------------
+
+def table_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Where the stored table ``name`` built from the landing tables in ``folder`` lives.
+
+    The folder's identity is part of the path, so tables built from different landing areas
+    never merge into each other, while re-running on the same landing area merges into the
+    same table.
+    """
+    import hashlib
+    import os
+
+    from courtside.session import shared_dir
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "courtside", "tables", name, tag)
+
+
+# ---- current games -------------------------------------------------------------------------
+
+def current_games_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the current version of every landed game into the stored games table."""
+    games = plans_games.current_games_table(read_table(spark, folder, "game_pages"))
+    return merge.merge_by_key(spark, games, table_dir(spark, "current_games", folder),
+                              "game_id", order=("fetched_at",))
+
+
+def games_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.games_per_day(read_table(spark, folder, "game_pages"))
+
+
+def season_date_span(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.season_date_span(read_table(spark, folder, "game_pages"))
+
+
+def margin_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.margin_distribution(read_table(spark, folder, "game_pages"))
+
+
+def overtime_and_home_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.overtime_and_home_rates(read_table(spark, folder, "game_pages"))
+
+
+def team_sides(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.team_sides(read_table(spark, folder, "game_pages"))
+
+
+def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.team_season_records(read_table(spark, folder, "game_pages"))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.head_to_head(read_table(spark, folder, "game_pages"))
+
+
+def season_games(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.season_games(read_table(spark, folder, "game_pages"))
+
+
+def team_games(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.team_games(read_table(spark, folder, "game_pages"))
+
+
+def game_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.game_status_timeline(read_table(spark, folder, "game_pages"))
+
+
+def game_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the stored history of game states (one row per game and run)."""
+    history = plans_games.game_state_history(read_table(spark, folder, "game_pages"))
+    return merge.merge_by_key(spark, history, table_dir(spark, "game_state_history", folder),
+                              ["game_id", "valid_from"])
+
+
+def team_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest attributes of every team into the stored team table."""
+    teams = plans_games.team_dimension(read_table(spark, folder, "game_pages"))
+    return merge.merge_by_key(spark, teams, table_dir(spark, "team_dimension", folder), "team_id")
+
+
+def team_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.team_name_collisions(read_table(spark, folder, "game_pages"))
+
+
+def shared_feed_games(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.shared_feed_games(read_table(spark, folder, "game_pages"))
+
+
+def flat_games(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_games(read_table(spark, folder, "game_pages"))
+
+
+# ---- box-score lines -----------------------------------------------------------------------
+
+def current_stat_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the current version of every landed line into the stored stat-lines table."""
+    lines = plans_lines.current_stat_lines_table(read_table(spark, folder, "stat_pages"))
+    return merge.merge_by_key(spark, lines, table_dir(spark, "current_stat_lines", folder),
+                              "stat_id", order=("fetched_at",))
+
+
+def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest attributes of every player into the stored player table."""
+    players = plans_lines.player_dimension(read_table(spark, folder, "stat_pages"))
+    return merge.merge_by_key(spark, players, table_dir(spark, "player_dimension", folder),
+                              "player_id")
+
+
+def stat_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.stat_corrections(read_table(spark, folder, "stat_pages"))
+
+
+def double_doubles(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.double_doubles(read_table(spark, folder, "stat_pages"))
+
+
+def player_team_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_team_moves(read_table(spark, folder, "stat_pages"))
+
+
+def top_scoring_performances(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.top_scoring_performances(read_table(spark, folder, "stat_pages"))
+
+
+def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_season_totals(read_table(spark, folder, "stat_pages"))
+
+
+def player_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_minutes(read_table(spark, folder, "stat_pages"))
+
+
+def shooting_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.shooting_efficiency(read_table(spark, folder, "stat_pages"))
+
+
+def rolling_scoring_form(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.rolling_scoring_form(read_table(spark, folder, "stat_pages"))
+
+
+def scoring_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.scoring_streaks(read_table(spark, folder, "stat_pages"))
+
+
+def player_team_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_team_mismatch(read_table(spark, folder, "stat_pages"))
+
+
+def team_box_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.team_box_totals(read_table(spark, folder, "stat_pages"))
+
+
+def distinct_players_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.distinct_players_approx(read_table(spark, folder, "stat_pages"))
+
+
+def landing_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.landing_lag_quantiles(read_table(spark, folder, "stat_pages"))
+
+
+def flat_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_stats(read_table(spark, folder, "stat_pages"))
+
+
+def box_score_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every final game's points against its scores; inconsistent games go to a
+    review table."""
+    checked = plans_lines.box_score_consistency(*_pages(spark, folder))
+    stored = merge.replace_table(spark, checked, table_dir(spark, "box_score_consistency", folder))
+    stored.where(~stored.consistent).write.parquet(new_output_dir(spark, "box_score_review"))
+    return stored
+
+
+def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_game_log(*_pages(spark, folder))
