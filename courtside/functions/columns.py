@@ -60,7 +60,7 @@ def minutes_unparsed(minutes) -> Column:
 
 def clean_id_text(line) -> Column:
     """A key-list line without one leading byte-order mark and surrounding white space."""
-    no_bom = F.regexp_replace(_c(line), "^﻿", "")
+    no_bom = F.regexp_replace(_c(line), "^\ufeff", "")
     return F.regexp_replace(no_bom, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import flatten, merge
 from courtside.plans import games as plans_games
+from courtside.plans import landing as plans_landing
 from courtside.plans import lines as plans_lines
+from courtside.plans import lists as plans_lists
+from courtside.plans import requests as plans_requests
 from courtside.plans import reports
 from courtside.session import new_output_dir
 from courtside.sources import files
@@ -236,3 +239,125 @@ def box_score_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     return plans_lines.player_game_log(*_pages(spark, folder))
+
+
+# ---- landing tables ------------------------------------------------------------------------
+
+def _page_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in ("game_pages", "stat_pages")}
+
+
+def page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every landed page row; clean rows go to a clean table per page table and the
+    rest, with their reason, to a quarantine table."""
+    tables = _page_tables(spark, folder)
+    out = new_output_dir(spark, "page_validation")
+    for name, df in tables.items():
+        clean, quarantine = plans_landing.split_valid(df)
+        clean.write.parquet(f"{out}/clean/{name}")
+        quarantine.write.parquet(f"{out}/quarantine/{name}")
+    return plans_landing.page_validation(tables)
+
+
+def feed_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.feed_page_counts(_page_tables(spark, folder))
+
+
+def page_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.page_request_plan(_page_tables(spark, folder))
+
+
+def missing_pages_restart(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.missing_pages_restart(_page_tables(spark, folder))
+
+
+def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Report repeated landings and rewrite each page table with one row per landing."""
+    tables = _page_tables(spark, folder)
+    out = new_output_dir(spark, "deduplicated_landings")
+    for name, df in tables.items():
+        plans_landing.dedupe_landings(df).write.parquet(f"{out}/{name}")
+    return plans_landing.landing_duplicates(tables)
+
+
+def crawl_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.crawl_summary(_page_tables(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.column_profile(_page_tables(spark, folder))
+
+
+def page_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the latest landing of every page as one JSON document per line."""
+    bodies = plans_landing.page_bodies(_page_tables(spark, folder))
+    stored = merge.replace_table(spark, bodies, table_dir(spark, "page_bodies", folder))
+    files.json_lines_sink(stored, "body", new_output_dir(spark, "page_json_export"))
+    return stored
+
+
+def feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_landing.feed_keys(_page_tables(spark, folder))
+
+
+# ---- request log ---------------------------------------------------------------------------
+
+def fetch_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_requests.fetch_error_rates(read_table(spark, folder, "fetch_log"))
+
+
+def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_requests.retry_outcomes(read_table(spark, folder, "fetch_log"))
+
+
+def request_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_requests.request_latency_percentiles(read_table(spark, folder, "fetch_log"))
+
+
+# ---- id lists and watchlists ---------------------------------------------------------------
+
+def parse_id_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the id lists; rejected lines go to a reject table with list name and line."""
+    lists = read_table(spark, folder, "id_lists")
+    parsed = merge.replace_table(spark, plans_lists.parse_id_lists(lists),
+                                 table_dir(spark, "parsed_id_lists", folder))
+    rejected = parsed.where(parsed.status != "ok").join(lists, ["list_name", "line_no"]) \
+        .select("list_name", "line_no", "line", "status")
+    rejected.write.parquet(new_output_dir(spark, "id_list_rejects"))
+    return parsed
+
+
+def id_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lists.id_list_coverage(read_table(spark, folder, "id_lists"), *_pages(spark, folder))
+
+
+def stats_for_id_list(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lists.stats_for_id_list(read_table(spark, folder, "id_lists"),
+                                         read_table(spark, folder, "stat_pages"))
+
+
+def game_id_list(spark: SparkSession, folder: str) -> DataFrame:
+    """List the selected team feeds' game ids and append them to a key-list folder."""
+    ids = plans_lists.game_id_list(read_table(spark, folder, "game_pages"))
+    stored = merge.replace_table(spark, ids, table_dir(spark, "game_id_list", folder))
+    files.key_list_sink(stored, "game_id", table_dir(spark, "game_id_key_list", folder))
+    return stored
+
+
+def team_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve watchlist team names and overwrite the label folder with one label per line."""
+    resolved = plans_lists.team_directory(read_table(spark, folder, "watchlists"),
+                                          read_table(spark, folder, "game_pages"))
+    stored = merge.replace_table(spark, resolved, table_dir(spark, "team_directory", folder))
+    files.label_sink(stored, "label", table_dir(spark, "team_labels", folder))
+    return stored
+
+
+def watchlist_name_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lists.watchlist_name_quality(read_table(spark, folder, "watchlists"),
+                                              read_table(spark, folder, "game_pages"))
+
+
+def watchlist_season_report(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lists.watchlist_season_report(read_table(spark, folder, "watchlists"),
+                                               *_pages(spark, folder))
