@@ -361,3 +361,31 @@ def watchlist_name_quality(spark: SparkSession, folder: str) -> DataFrame:
 def watchlist_season_report(spark: SparkSession, folder: str) -> DataFrame:
     return plans_lists.watchlist_season_report(read_table(spark, folder, "watchlists"),
                                                *_pages(spark, folder))
+
+
+# ---- streams -------------------------------------------------------------------------------
+
+def streaming_stat_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed box-score pages into the stored current stat-lines table, then
+    return the table.  Re-running resumes from the checkpoint and adds nothing twice."""
+    from courtside.sources.landed import stream_location, table_path
+    from courtside.streaming import stat_lines
+    table = table_dir(spark, "streamed_stat_lines", folder)
+    source, glob = stream_location(spark, table_path(folder, "stat_pages"))
+    query = stat_lines.start_stat_line_upsert(
+        spark, source, table, table_dir(spark, "streamed_stat_lines_checkpoint", folder),
+        file_glob=glob)
+    query.awaitTermination()
+    return stat_lines.current_streamed_lines(spark, table)
+
+
+def streaming_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the request log into the stored ten-minute window counts, then return them."""
+    from courtside.sources.landed import stream_location, table_path
+    from courtside.streaming import fetch_monitor
+    table = table_dir(spark, "fetch_monitor", folder)
+    source, glob = stream_location(spark, table_path(folder, "fetch_log"))
+    query = fetch_monitor.start_fetch_monitor(
+        spark, source, table, table_dir(spark, "fetch_monitor_checkpoint", folder), file_glob=glob)
+    query.awaitTermination()
+    return fetch_monitor.current_window_counts(spark, table)

@@ -41,6 +41,17 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(versions)
 
 
+def _next_version(spark: SparkSession, table_path: str) -> int:
+    """One more than any version folder present, committed or left half-written by a lost
+    job, so a new version never lands in an existing folder."""
+    fs, root, _ = _fs(spark, table_path)
+    if not fs.exists(root):
+        return 1
+    numbers = [int(st.getPath().getName()[len(_VERSION_PREFIX):]) for st in fs.listStatus(root)
+               if st.isDirectory() and st.getPath().getName().startswith(_VERSION_PREFIX)]
+    return max(numbers, default=0) + 1
+
+
 def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{version:06d}"
 
@@ -89,15 +100,13 @@ def merge_by_key(
         return current
     merged = changes if current is None else current.join(changes.select(*keys), keys, "left_anti") \
         .unionByName(changes)
-    versions = committed_versions(spark, table_path)
-    target = version_path(table_path, (versions[-1] if versions else 0) + 1)
+    target = version_path(table_path, _next_version(spark, table_path))
     merged.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
     """Write ``df`` as the next version of the stored table and return it."""
-    versions = committed_versions(spark, table_path)
-    target = version_path(table_path, (versions[-1] if versions else 0) + 1)
+    target = version_path(table_path, _next_version(spark, table_path))
     df.write.parquet(target)
     return spark.read.parquet(target)

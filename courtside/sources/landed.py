@@ -58,3 +58,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landing table ``name`` from ``folder`` with its declared schema."""
     return _READERS[name](spark, table_path(folder, name))
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming the table at ``path``.
+
+    A streaming file source watches a folder.  A table kept as a folder of part files is
+    streamed as it is; a table kept as one file is streamed as its folder, filtered to that
+    file's name.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return jpath.getParent().toString(), jpath.getName()
+    return path, None
