@@ -389,3 +389,16 @@ def streaming_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
         spark, source, table, table_dir(spark, "fetch_monitor_checkpoint", folder), file_glob=glob)
     query.awaitTermination()
     return fetch_monitor.current_window_counts(spark, table)
+
+
+# ---- ratings and models --------------------------------------------------------------------
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from courtside.plans import ratings
+    return ratings.elo_ratings(spark, read_table(spark, folder, "game_pages"))
+
+
+def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the home-win model on earlier seasons and return its latest-season predictions."""
+    from courtside.plans import model
+    return model.home_win_model(read_table(spark, folder, "game_pages"))
