@@ -5,6 +5,9 @@ rows into one row per record, projecting only the requested fields: it selects e
 as ``data.<path>`` and zips the arrays, which lets Parquet read just those nested columns
 (an ``explode`` of the whole struct would read every field).
 
+Zipping many arrays costs more than it saves, so beyond ``ZIP_FIELD_LIMIT`` fields the
+records are exploded whole and the fields picked from each.
+
 ``latest`` keeps one row per key, chosen by the greatest ordering tuple.  It is a grouped
 ``max_by``: partial aggregation runs before the shuffle, so repeated landings of a hot page
 collapse map-side instead of piling into one task as a window sort would.
@@ -19,6 +22,10 @@ from pyspark.sql import functions as F
 
 PAGE_KEYS = ("crawl_id", "feed", "page", "fetched_at")
 
+# Up to this many fields, records are built by zipping pruned field arrays; beyond it the
+# whole record struct is exploded, which is cheaper than a very wide zip.
+ZIP_FIELD_LIMIT = 20
+
 # The order that picks the latest landing of a record: greatest fetched_at, then crawl_id,
 # feed and page.
 LANDING_ORDER = ("fetched_at", "crawl_id", "feed", "page")
@@ -46,9 +53,15 @@ def explode_records(
     ``{"game_id": "game.id"}``.  Rows with null ``data`` and empty pages give no rows.  When
     ``position`` is given, the element's index in ``data`` is added under that name.
     """
+    keep_cols = [F.col(k) for k in keep]
+    if len(fields) > ZIP_FIELD_LIMIT:
+        picked = [F.col("_r." + path).alias(name) for name, path in fields.items()]
+        if position:
+            exploded = pages.select(*keep_cols, F.posexplode("data").alias(position, "_r"))
+            return exploded.select(*keep, position, *picked)
+        return pages.select(*keep_cols, F.explode("data").alias("_r")).select(*keep, *picked)
     arrays = [F.col("data." + path).alias(name) for name, path in fields.items()]
     zipped = F.arrays_zip(*arrays)
-    keep_cols = [F.col(k) for k in keep]
     if position:
         exploded = pages.select(*keep_cols, F.posexplode(zipped).alias(position, "_r"))
         return exploded.select(*keep, position, "_r.*")

@@ -204,12 +204,17 @@ def team_box_totals(stat_pages: DataFrame) -> DataFrame:
 
 def distinct_players_approx(stat_pages: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct players (HyperLogLog++, relative error ``rsd``) and exact
-    distinct lines per season, over every landed line occurrence."""
+    distinct lines per season, over every landed line occurrence.
+
+    The two counts are separate aggregations joined on the season: combined in one
+    aggregation, the exact distinct count would make Spark keep a sketch per (season, line)
+    group instead of one per season.
+    """
     occ = line_records(stat_pages, ["season", "player_id"], keep=())
-    return occ.groupBy("season").agg(
-        F.approx_count_distinct("player_id", rsd).alias("players"),
-        F.count_distinct("stat_id").alias("lines"),
-    )
+    players = occ.groupBy("season").agg(F.approx_count_distinct("player_id", rsd).alias("players"))
+    lines = occ.select("season", "stat_id").distinct().groupBy("season").agg(
+        F.count(F.lit(1)).alias("lines"))
+    return players.join(lines, "season").select("season", "players", "lines")
 
 
 def landing_lag_quantiles(stat_pages: DataFrame, accuracy: int = 10000) -> DataFrame:

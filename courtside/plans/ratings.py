@@ -13,14 +13,20 @@ with the number of games.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.current import current_games, final_games
 from courtside.session import new_output_dir
 
+# The per-chunk step runs in Python on the executors; ship it by value so executors need
+# nothing of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START = 1500.0
 K = 20.0
 
