@@ -79,3 +79,34 @@ def land_box_scores(spark: SparkSession, id_lists: DataFrame, game_pages: DataFr
 def next_crawl_id(fetch_log: DataFrame) -> DataFrame:
     """One more than the greatest crawl id in the request log, as a one-row DataFrame."""
     return fetch_log.agg((F.coalesce(F.max("crawl_id"), F.lit(0)) + 1).alias("crawl_id"))
+
+
+def season_pipeline(spark: SparkSession, team_names: DataFrame, season: int,
+                    directory_pages: DataFrame, transport: Callable, crawl_id: int,
+                    report_path: str, **options) -> DataFrame:
+    """Team names and a season to the box-score report, in one run.
+
+    Names resolve exactly against the unfiltered game feed in ``directory_pages``; the
+    season feeds of those teams are fetched and landed; every game id they list is fetched
+    from the box-score endpoint once; the report joins the two landings and is written as CSV
+    to ``report_path``, which must not exist.  Returns the report.
+    """
+    from courtside.plans.reports import box_score_report
+    from courtside.sources.files import csv_sink
+
+    ids = first_team_ids(directory_pages).withColumnRenamed("full_name", "team_name")
+    teams = team_names.select("team_name").distinct().join(ids, "team_name") \
+        .select(F.lit(season).cast("bigint").alias("season"), "team_id")
+    games, _ = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
+                                 schemas.GAME_BODY_SCHEMA, crawl_id, "season_pipeline/games",
+                                 **options)
+    # Only the listed names' ids (a handful, bounded by the names asked for) reach the driver.
+    team_ids = sorted(r.team_id for r in teams.collect())
+    listed = games.where(F.col("data").isNotNull()).select(F.explode("data.id").alias("game_id")) \
+        .distinct().select("game_id", F.lit(season).cast("bigint").alias("season"))
+    stats, _ = fetch.crawl_feeds(spark, fetch.game_box_score_feeds(listed), transport,
+                                 schemas.STAT_BODY_SCHEMA, crawl_id, "season_pipeline/stats",
+                                 **options)
+    report = box_score_report(games, stats, season, team_ids)
+    csv_sink(report, report_path, header=True)
+    return report
