@@ -47,3 +47,9 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "error")
 def json_lines_sink(df: DataFrame, column: str, path: str, mode: str = "error") -> None:
     """Write the JSON documents in ``column`` one per line to a new folder."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def raw_page_sink(pages: DataFrame, path: str, mode: str = "error") -> None:
+    """Land page rows as compact JSON lines (crawl, feed, page and fetch time as fields, so
+    many pages share a file).  By default the folder must not exist."""
+    pages.write.mode(mode).json(path)
