@@ -248,15 +248,17 @@ def _page_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def page_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every landed page row; clean rows go to a clean table per page table and the
-    rest, with their reason, to a quarantine table."""
-    tables = _page_tables(spark, folder)
+    """Validate every landed page row in one pass per table: rows are tagged once and
+    written together, partitioned into ``quarantined=false`` (the clean table, as landed)
+    and ``quarantined=true`` (with the reason).  The summary is read from what was written."""
     out = new_output_dir(spark, "page_validation")
-    for name, df in tables.items():
-        clean, quarantine = plans_landing.split_valid(df)
-        clean.write.parquet(f"{out}/clean/{name}")
-        quarantine.write.parquet(f"{out}/quarantine/{name}")
-    return plans_landing.page_validation(tables)
+    parts = []
+    for name, df in _page_tables(spark, folder).items():
+        tagged = plans_landing.tag_pages(df)
+        tagged.write.partitionBy("quarantined").parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{out}/{name}")
+        parts.append(plans_landing.validation_summary(written, name))
+    return parts[0].unionByName(parts[1])
 
 
 def feed_page_counts(spark: SparkSession, folder: str) -> DataFrame:
