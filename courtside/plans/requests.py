@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def utc_hour(ts) -> F.Column:
+    """The timestamp truncated to its UTC hour, whatever the session's time zone (a zone with
+    a half-hour offset would shift ``date_trunc``)."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour_us) * hour_us)
+
+
 def fetch_error_rates(log: DataFrame) -> DataFrame:
     """Per endpoint and UTC hour: requests, successes, HTTP errors, timeouts, error share."""
     status = F.col("http_status")
-    per_hour = log.groupBy("endpoint", F.date_trunc("hour", "requested_at").alias("hour")).agg(
+    per_hour = log.groupBy("endpoint", utc_hour("requested_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(status == 200, 1)).alias("ok"),
         F.count(F.when(status.isNotNull() & (status != 200), 1)).alias("http_errors"),

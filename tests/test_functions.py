@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.functions import columns as C
 
@@ -70,3 +71,15 @@ def test_full_name_and_label(spark):
     assert [r[0] for r in df.select(C.player_full_name("f", "l")).collect()] == ["Ann Lee ", None, None]
     df = spark.createDataFrame([("Cedar, Bears", 3)], "n STRING, i BIGINT")
     assert df.select(C.team_label("n", "i")).first()[0] == "Cedar, Bears (ID: 3)"
+
+
+def test_utc_hour_ignores_session_zone(spark):
+    from courtside.plans.requests import utc_hour
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 10, 45, tzinfo=dt.timezone.utc),)],
+                                   "t TIMESTAMP")
+        got = df.select(F.unix_micros(utc_hour("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == int(dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
