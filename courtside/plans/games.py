@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import calendar_date, is_team_feed, feed_value
 from courtside.operators.current import current_games, final_games, game_records
+from courtside.operators.ordered import global_order, with_neighbour
 from courtside.operators.records import explode_records, valid_pages
 from courtside.operators.selection import REPORT_SEASON, REPORT_TEAM_IDS, filter_season
 
@@ -194,22 +195,36 @@ def game_status_timeline(game_pages: DataFrame) -> DataFrame:
     )
 
 
-def game_state_history(game_pages: DataFrame) -> DataFrame:
+def game_state_history(game_pages: DataFrame, method: str = "ordered") -> DataFrame:
     """The history of each game's (status, home score, visitor score) as seen by successive
     fetches: consecutive observations with equal state merge into one run, valid from its
-    first fetch until the next run starts (open-ended for the last run)."""
+    first fetch until the next run starts (open-ended for the last run).
+
+    ``method="ordered"`` compares each observation with the previous one in one total order
+    of all observations, joined by position, so a game fetched very often never fills one
+    task; ``method="window"`` uses a lag window per game.
+    """
     state = ["status", "home_team_score", "visitor_team_score"]
     obs = _observations(game_pages, state).dropDuplicates(["game_id", "fetched_at", *state])
-    w = Window.partitionBy("game_id").orderBy("fetched_at")
-    prev = F.struct(*[F.lag(c).over(w) for c in state])
-    now = F.struct(*[F.col(c) for c in state])
-    first = F.row_number().over(w) == 1
-    runs = obs.withColumn("_starts", first | ~prev.eqNullSafe(now)).where("_starts")
-    return runs.select(
-        "game_id", *state,
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w).alias("valid_to"),
-    )
+    if method == "window":
+        w = Window.partitionBy("game_id").orderBy("fetched_at")
+        prev = F.struct(*[F.lag(c).over(w) for c in state])
+        now = F.struct(*[F.col(c) for c in state])
+        first = F.row_number().over(w) == 1
+        runs = obs.withColumn("_starts", first | ~prev.eqNullSafe(now)).where("_starts")
+        return runs.select(
+            "game_id", *state,
+            F.col("fetched_at").alias("valid_from"),
+            F.lead("fetched_at").over(w).alias("valid_to"),
+        )
+    ordered = global_order(obs, ["game_id", "fetched_at", *state])
+    nb = with_neighbour(ordered, ["game_id"], state, -1, "prev_")
+    same = F.struct(*[F.col("prev_" + c) for c in state]).eqNullSafe(F.struct(*[F.col(c) for c in state]))
+    starts = nb.where(~F.col("prev_found") | ~same).select("game_id", *state, "fetched_at")
+    runs = global_order(starts, ["game_id", "fetched_at", *state])
+    runs = with_neighbour(runs, ["game_id"], ["fetched_at"], 1, "next_")
+    return runs.select("game_id", *state, F.col("fetched_at").alias("valid_from"),
+                       F.col("next_fetched_at").alias("valid_to"))
 
 
 def team_dimension(game_pages: DataFrame) -> DataFrame:

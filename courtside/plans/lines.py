@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import minutes_seconds, minutes_unparsed
 from courtside.operators.current import current_games, current_lines, final_games, line_records
+from courtside.operators.ordered import global_order, with_neighbour
 
 CURRENT_LINE_COLUMNS = (
     "stat_id", "game_id", "season", "team_id", "player_id", "player_team_id", "first_name",
@@ -151,33 +152,76 @@ def _career_order(*partition):
     return Window.partitionBy(*partition).orderBy("game_date", "game_id", "stat_id")
 
 
-def rolling_scoring_form(stat_pages: DataFrame, games: int = 5) -> DataFrame:
+def rolling_scoring_form(stat_pages: DataFrame, games: int = 5, method: str = "ordered") -> DataFrame:
     """At every line, the player's mean points over this and the previous ``games - 1``
-    lines in date order, across seasons."""
+    lines in date order, across seasons.
+
+    ``method="ordered"`` numbers all lines in one total order and gathers each window by an
+    equi-join on positions, so a player with a huge share of the lines is spread over many
+    tasks.  ``method="window"`` is the plain window partitioned by player.
+    """
     lines = current_lines(stat_pages, ["player_id", "game_id", "game_date", "pts"])
-    w = _career_order("player_id").rowsBetween(-(games - 1), 0)
-    return lines.select(
-        "stat_id", "player_id", "game_id",
-        F.avg("pts").over(w).cast("double").alias(f"avg_pts_{games}"),
-        F.count(F.lit(1)).over(w).cast("int").alias("games_in_window"),
+    avg_name = f"avg_pts_{games}"
+    if method == "window":
+        w = _career_order("player_id").rowsBetween(-(games - 1), 0)
+        return lines.select(
+            "stat_id", "player_id", "game_id",
+            F.avg("pts").over(w).cast("double").alias(avg_name),
+            F.count(F.lit(1)).over(w).cast("int").alias("games_in_window"),
+        )
+    ordered = global_order(lines, ["player_id", "game_date", "game_id", "stat_id"])
+    # Each line belongs to its own window and to the windows of the next games-1 lines.
+    members = ordered.select(
+        F.explode(F.sequence(F.col("_g"), F.col("_g") + (games - 1))).alias("_t"),
+        F.col("player_id").alias("_p"), F.col("pts").alias("_pts"))
+    joined = ordered.join(members, (ordered["_g"] == members["_t"])
+                          & ordered["player_id"].eqNullSafe(members["_p"]))
+    return joined.groupBy("stat_id", "player_id", "game_id").agg(
+        F.avg("_pts").cast("double").alias(avg_name),
+        F.count(F.lit(1)).cast("int").alias("games_in_window"),
     )
 
 
-def scoring_streaks(stat_pages: DataFrame, points: int = 20, long_run: int = 3) -> DataFrame:
+def scoring_streaks(stat_pages: DataFrame, points: int = 20, long_run: int = 3,
+                    method: str = "ordered") -> DataFrame:
     """Per player and season, the longest run of consecutive games with at least ``points``
-    points (a null ends a run), and how many runs reached ``long_run`` games."""
+    points (a null ends a run), and how many runs reached ``long_run`` games.
+
+    ``method="ordered"`` finds where runs start and end from each line's neighbours in one
+    total order and pairs the k-th start with the k-th end, so no player's lines gather in
+    one task.  ``method="window"`` is a running count in a window per player and season.
+    """
     lines = current_lines(stat_pages, ["player_id", "season", "game_id", "game_date", "pts"])
     hot = F.coalesce(F.col("pts") >= points, F.lit(False))
-    w = _career_order("player_id", "season").rowsBetween(Window.unboundedPreceding, 0)
-    # Every cold line starts a new run id; the hot lines after it share that id.
-    tagged = lines.select("player_id", "season", hot.alias("hot"),
-                          F.sum((~hot).cast("int")).over(w).alias("run"))
-    runs = tagged.groupBy("player_id", "season", "run").agg(
-        F.count(F.when(F.col("hot"), 1)).alias("len"))
-    return runs.groupBy("player_id", "season").agg(
-        F.max("len").cast("int").alias("longest_streak"),
-        F.count(F.when(F.col("len") >= long_run, 1)).cast("int").alias("streaks"),
-    )
+    if method == "window":
+        w = _career_order("player_id", "season").rowsBetween(Window.unboundedPreceding, 0)
+        # Every cold line starts a new run id; the hot lines after it share that id.
+        tagged = lines.select("player_id", "season", hot.alias("hot"),
+                              F.sum((~hot).cast("int")).over(w).alias("run"))
+        runs = tagged.groupBy("player_id", "season", "run").agg(
+            F.count(F.when(F.col("hot"), 1)).alias("len"))
+        return runs.groupBy("player_id", "season").agg(
+            F.max("len").cast("int").alias("longest_streak"),
+            F.count(F.when(F.col("len") >= long_run, 1)).cast("int").alias("streaks"),
+        )
+    group = ["player_id", "season"]
+    ordered = global_order(lines.select(*group, "game_date", "game_id", "stat_id", hot.alias("hot")),
+                           [*group, "game_date", "game_id", "stat_id"])
+    nb = with_neighbour(ordered, group, ["hot"], -1, "prev_")
+    nb = with_neighbour(nb, group, ["hot"], 1, "next_")
+    starts = nb.where(F.col("hot") & ~(F.col("prev_found") & F.coalesce(F.col("prev_hot"), F.lit(False))))
+    ends = nb.where(F.col("hot") & ~(F.col("next_found") & F.coalesce(F.col("next_hot"), F.lit(False))))
+    # Runs never overlap, so the k-th start in the order pairs with the k-th end.
+    s = global_order(starts.select(*group, F.col("_g").alias("start")), ["start"], position="_r")
+    e = global_order(ends.select(F.col("_g").alias("end")), ["end"], position="_r")
+    runs = s.join(e, "_r").select(*group, (F.col("end") - F.col("start") + 1).alias("len"))
+    per_group = runs.groupBy(*group).agg(
+        F.max("len").alias("longest_streak"),
+        F.count(F.when(F.col("len") >= long_run, 1)).alias("streaks"))
+    return lines.select(*group).distinct().join(per_group, group, "left").select(
+        *group,
+        F.coalesce(F.col("longest_streak"), F.lit(0)).cast("int").alias("longest_streak"),
+        F.coalesce(F.col("streaks"), F.lit(0)).cast("int").alias("streaks"))
 
 
 def player_team_mismatch(stat_pages: DataFrame) -> DataFrame:
