@@ -404,3 +404,11 @@ def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the home-win model on earlier seasons and return its latest-season predictions."""
     from courtside.plans import model
     return model.home_win_model(read_table(spark, folder, "game_pages"))
+
+
+def season_scoring_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.season_scoring_leaders(read_table(spark, folder, "stat_pages"))
+
+
+def player_career_highs(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_lines.player_career_highs(read_table(spark, folder, "stat_pages"))

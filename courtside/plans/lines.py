@@ -318,3 +318,30 @@ def player_game_log(game_pages: DataFrame, stat_pages: DataFrame) -> DataFrame:
         F.when(home, F.col("visitor_team_id")).when(visitor, F.col("home_team_id")).alias("opponent_id"),
         "pts", result.alias("result"),
     )
+
+
+def season_scoring_leaders(stat_pages: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` players by total points in each season (ties by player id), with games
+    played and points per game.  Totals are summed per player first; only the ranking is a
+    window, over one row per player and season, limited per partition before its shuffle."""
+    totals = player_season_totals(stat_pages).select("player_id", "season", "games", "pts")
+    w = Window.partitionBy("season").orderBy(F.col("pts").desc(), F.col("player_id").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return ranked.select("season", F.col("rank").cast("int"), "player_id", "games", "pts",
+                         (F.col("pts") / F.col("games")).cast("double").alias("pts_per_game"))
+
+
+def player_career_highs(stat_pages: DataFrame) -> DataFrame:
+    """Each player's best single-game points, rebounds and assists over current lines, with
+    the game of each (the earliest line wins a tie).  Null values never count."""
+    lines = current_lines(stat_pages, ["player_id", "game_id", "pts", "reb", "ast"])
+    aggs = []
+    for c in ("pts", "reb", "ast"):
+        best = F.max_by(F.struct(F.col(c).alias("v"), F.col("game_id").alias("g")),
+                        F.when(F.col(c).isNotNull(), F.struct(F.col(c), -F.col("stat_id"))))
+        aggs.append(best.alias(f"_{c}"))
+    per = lines.groupBy("player_id").agg(*aggs)
+    return per.select("player_id",
+                      F.col("_pts.v").alias("max_pts"), F.col("_pts.g").alias("max_pts_game_id"),
+                      F.col("_reb.v").alias("max_reb"), F.col("_reb.g").alias("max_reb_game_id"),
+                      F.col("_ast.v").alias("max_ast"), F.col("_ast.g").alias("max_ast_game_id"))
