@@ -2,8 +2,8 @@
 
 The flagship report answers: in the games of a few teams in one season, how many points did
 each player score, and for which team?  It joins every selected game occurrence to the lines
-of its game on the game id alone, so a game listed in two team feeds doubles its rows, as the
-folder-based original does.  The other reports here are its variants: counted once per game,
+of its game on the game id alone, so a game listed in two team feeds doubles its rows, as a
+report built from per-feed folders of pages does.  The other reports here are its variants: counted once per game,
 the earlier camelCase draft, and the documented form joined on game and team with real
 steals.
 """
