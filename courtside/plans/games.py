@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import calendar_date, is_team_feed, feed_value
+from courtside.functions.columns import feed_value, is_team_feed
 from courtside.operators.current import current_games, final_games, game_records
 from courtside.operators.ordered import global_order, with_neighbour
 from courtside.operators.records import explode_records, valid_pages

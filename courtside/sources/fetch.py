@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
-from courtside.plans.landing import page_query
 from courtside.session import new_output_dir
 
 RESPONSE_DDL = (
@@ -199,8 +198,3 @@ def game_box_score_feeds(games: DataFrame) -> DataFrame:
 
 def landed_schema(endpoint: str) -> str:
     return schemas.GAME_BODY_SCHEMA if endpoint == "games" else schemas.STAT_BODY_SCHEMA
-
-
-def request_queries(requests: DataFrame) -> DataFrame:
-    """The query string each request sends."""
-    return requests.withColumn("query", page_query())
