@@ -66,3 +66,32 @@ def with_neighbour(ordered: DataFrame, group: Sequence[str], columns: Sequence[s
         *[ordered[c] for c in ordered.columns],
         *[F.when(found, other[prefix + c]).alias(prefix + c) for c in columns],
         found.alias(prefix + "found"))
+
+
+def sums_before(ordered: DataFrame, values: Sequence[str], position: str = "_g",
+                block: int = 1_000_000) -> DataFrame:
+    """Add ``<value>_before``: the sum of each value over all rows at earlier positions.
+
+    Positions are cut into blocks of ``block`` consecutive rows; a running sum inside each
+    block (a window over at most ``block`` rows) plus the totals of all earlier blocks (one
+    row per block, broadcast) gives the prefix, so no window ever spans a whole key.
+    """
+    blk = F.floor(F.col(position) / block).alias("_b")
+    totals = ordered.groupBy(blk).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}")
+                                    for v in values])
+    inside = Window.partitionBy("_b").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    with_blocks = ordered.withColumn("_b", blk).join(F.broadcast(offsets), "_b")
+    return with_blocks.select(
+        *[F.col(c) for c in ordered.columns],
+        *[(F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(f"{v}_before")
+          for v in values])
+
+
+def group_starts(ordered: DataFrame, group: Sequence[str], columns: Sequence[str] = (),
+                 position: str = "_g") -> DataFrame:
+    """Per group, the position of its first row (and that row's ``columns``)."""
+    first = F.min_by(F.struct(F.col(position).alias("_start"), *[F.col(c).alias(f"_start_{c}") for c in columns]),
+                     F.col(position))
+    return ordered.groupBy(*group).agg(first.alias("_s")).select(*group, "_s.*")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.current import current_games, final_games
+from courtside.operators.ordered import global_order, group_starts, sums_before
 
 FORM_GAMES = 10
 FEATURES = (
@@ -24,32 +25,63 @@ FEATURES = (
 )
 
 
-def team_form(game_pages: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
-    """Per final game and side: the team's win share and mean margin over its previous
-    ``form_games`` final games, its season-to-date win share, and its number of earlier
-    games.  Values are null before a team's first game."""
+def _final_sides(game_pages: DataFrame) -> DataFrame:
     games = final_games(current_games(game_pages, [
         "status", "season", "game_date", "home_team_id", "visitor_team_id", "home_team_score",
         "visitor_team_score"]))
-    sides = games.select("game_id", "season", "game_date", F.inline(F.array(
+    return games.select("game_id", "season", "game_date", F.inline(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home_team_id").alias("team_id"),
                  (F.col("home_team_score") - F.col("visitor_team_score")).alias("margin")),
         F.struct(F.lit("visitor").alias("side"), F.col("visitor_team_id").alias("team_id"),
                  (F.col("visitor_team_score") - F.col("home_team_score")).alias("margin")),
-    )))
-    won = (F.col("margin") > 0).cast("double")
-    order = Window.partitionBy("team_id").orderBy("game_date", "game_id")
-    recent = order.rowsBetween(-form_games, -1)
-    season = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return sides.select(
-        "game_id", "side", "team_id",
-        F.avg(won).over(recent).alias("win_share"),
-        F.avg(F.col("margin").cast("double")).over(recent).alias("margin"),
-        F.avg(won).over(season).alias("season_win_share"),
-        F.count(F.lit(1)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        .cast("double").alias("history"),
-    )
+    ))).withColumn("won", (F.col("margin") > 0).cast("double"))
+
+
+def team_form(game_pages: DataFrame, form_games: int = FORM_GAMES, method: str = "ordered") -> DataFrame:
+    """Per final game and side: the team's win share and mean margin over its previous
+    ``form_games`` final games, its season-to-date win share, and its number of earlier
+    games.  Values are null before a team's first game (of the season, for the season share).
+
+    ``method="ordered"`` works on positions in one total order of all team games (see
+    ``courtside.operators.ordered``), so a team with a huge share of the games is spread
+    over many tasks; ``method="window"`` uses windows per team and per team and season.
+    """
+    sides = _final_sides(game_pages)
+    if method == "window":
+        order = Window.partitionBy("team_id").orderBy("game_date", "game_id")
+        recent = order.rowsBetween(-form_games, -1)
+        season = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        return sides.select(
+            "game_id", "side", "team_id",
+            F.avg("won").over(recent).alias("win_share"),
+            F.avg(F.col("margin").cast("double")).over(recent).alias("margin"),
+            F.avg("won").over(season).alias("season_win_share"),
+            F.count(F.lit(1)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+            .cast("double").alias("history"),
+        )
+    base = sides.select("game_id", "side", "team_id", "season", "game_date", "won",
+                        F.col("margin").cast("double").alias("margin"))
+    # Career order: recent form and history.
+    career = global_order(base, ["team_id", "game_date", "game_id", "side"])
+    starts = group_starts(career, ["team_id"])
+    members = career.select(F.explode(F.sequence(F.col("_g") + 1, F.col("_g") + form_games)).alias("_t"),
+                            F.col("team_id").alias("_team"), F.col("won").alias("_won"),
+                            F.col("margin").alias("_margin"))
+    recent = career.join(members, (career["_g"] == members["_t"]) & career["team_id"].eqNullSafe(members["_team"])) \
+        .groupBy("game_id", "side").agg(F.avg("_won").alias("win_share"), F.avg("_margin").alias("margin"))
+    history = career.join(starts, "team_id").select(
+        "game_id", "side", "team_id", (F.col("_g") - F.col("_start")).cast("double").alias("history"))
+    # Season order: season-to-date win share from prefix sums of wins.
+    by_season = sums_before(global_order(base, ["team_id", "season", "game_date", "game_id", "side"]), ["won"])
+    s_starts = group_starts(by_season, ["team_id", "season"], ["won_before"])
+    earlier = F.col("_g") - F.col("_start")
+    season_share = by_season.join(s_starts, ["team_id", "season"]).select(
+        "game_id", "side",
+        F.when(earlier > 0, (F.col("won_before") - F.col("_start_won_before")) / earlier)
+        .alias("season_win_share"))
+    return history.join(recent, ["game_id", "side"], "left").join(season_share, ["game_id", "side"]) \
+        .select("game_id", "side", "team_id", "win_share", "margin", "season_win_share", "history")
 
 
 def game_features(game_pages: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:

@@ -37,3 +37,21 @@ def test_neighbours_stop_at_group_edges(spark):
 def test_window_variants_match(spark, odd, name, plan):
     df = plan(read_table(spark, odd, "stat_pages"), read_table(spark, odd, "game_pages"))
     assert_same(df, duck(odd), statements()[name])
+
+
+def test_team_form_methods_agree(spark, odd):
+    from courtside.plans import model
+    from tests.oracle import rows_of_spark
+    pages = read_table(spark, odd, "game_pages")
+    assert rows_of_spark(model.team_form(pages)) == rows_of_spark(model.team_form(pages, method="window"))
+
+
+def test_sums_before(spark):
+    from courtside.operators.ordered import sums_before
+    df = spark.createDataFrame([(i, float(i % 3)) for i in range(50)], "k BIGINT, v DOUBLE")
+    got = sums_before(global_order(df, ["k"], partitions=3), ["v"], block=7)
+    want, acc = {}, 0.0
+    for i in range(50):
+        want[i] = acc
+        acc += i % 3
+    assert {r.k: r.v_before for r in got.collect()} == want
