@@ -110,3 +110,29 @@ def season_pipeline(spark: SparkSession, team_names: DataFrame, season: int,
     report = box_score_report(games, stats, season, team_ids)
     csv_sink(report, report_path, header=True)
     return report
+
+
+def resume_crawl(spark: SparkSession, missing: DataFrame, transport: Callable,
+                 pages_paths: dict[str, str] | None = None, **options) -> dict[str, DataFrame]:
+    """Fetch exactly the pages a stopped crawl still owes and land them under that crawl.
+
+    ``missing`` has ``table_name, crawl_id, feed, page`` (as ``missing_pages_restart``
+    lists them); pages that already landed are never requested again.  Returns the newly
+    landed rows per page table, appended to ``pages_paths[table]`` when given.
+    """
+    endpoints = {"game_pages": ("games", schemas.GAME_BODY_SCHEMA),
+                 "stat_pages": ("stats", schemas.STAT_BODY_SCHEMA)}
+    out = {}
+    for table, (endpoint, body_schema) in endpoints.items():
+        owed = missing.where(F.col("table_name") == table)
+        requests = owed.select(F.lit(endpoint).alias("endpoint"), "feed", "page", "crawl_id")
+        responses = fetch.fetch_and_store(spark, requests.drop("crawl_id"), transport,
+                                          f"resume/{table}", **options)
+        # Each owed page belongs to one crawl; carry its id over to the landed row.
+        crawl_of = owed.select("feed", "page", "crawl_id").distinct()
+        landed = fetch.land_responses(responses, body_schema, 0).drop("crawl_id") \
+            .join(crawl_of, ["feed", "page"]).select("crawl_id", "feed", "page", "fetched_at", "data", "meta")
+        if pages_paths and table in pages_paths:
+            landed.write.mode("append").parquet(pages_paths[table])
+        out[table] = landed
+    return out

@@ -93,3 +93,41 @@ def test_empty_feed_stops_after_page_one(spark):
                                     "t_empty", backoff=0.0)
     rows = landed.collect()
     assert len(rows) == 1 and rows[0].data == [] and rows[0].meta.total_pages == 0
+
+
+class CountingGames:
+    """Serves a five-page unfiltered game feed and records every page it was asked for."""
+
+    def __init__(self, log_dir):
+        self.log_dir = log_dir
+
+    def __call__(self, endpoint, query):
+        import os
+        import uuid
+        page = int(dict(p.split("=", 1) for p in query.split("&"))["page"])
+        with open(os.path.join(self.log_dir, f"{page}-{uuid.uuid4().hex}"), "w"):
+            pass
+        records = [{"id": page * 100 + i, "season": 2021} for i in range(2)]
+        return 200, _page(records, page, 2, 10)
+
+
+def test_resume_fetches_only_owed_pages(spark, scratch):
+    import os
+
+    from courtside.plans import acquisition, landing
+    # Made-up landing for the test: crawl 3 landed pages 1, 2 and 4 of the five pages.
+    full, _ = fetch.crawl_feeds(spark, fetch.all_games_feed(spark), CountingGames(scratch),
+                                schemas.GAME_BODY_SCHEMA, 3, "t_full", backoff=0.0)
+    partial = full.where("page in (1, 2, 4)")
+    empty_stats = spark.createDataFrame([], schemas.STAT_PAGES_SCHEMA)
+    missing = landing.missing_pages_restart({"game_pages": partial, "stat_pages": empty_stats})
+    assert sorted((r.crawl_id, r.page) for r in missing.collect()) == [(3, 3), (3, 5)]
+    log_dir = os.path.join(scratch, "calls")
+    os.makedirs(log_dir)
+    resumed = acquisition.resume_crawl(spark, missing, CountingGames(log_dir), backoff=0.0)
+    assert sorted(int(n.split("-")[0]) for n in os.listdir(log_dir)) == [3, 5]
+    rows = resumed["game_pages"].collect()
+    assert sorted((r.crawl_id, r.page) for r in rows) == [(3, 3), (3, 5)]
+    after = landing.missing_pages_restart({"game_pages": partial.unionByName(resumed["game_pages"]),
+                                           "stat_pages": empty_stats})
+    assert after.count() == 0
