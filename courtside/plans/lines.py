@@ -211,10 +211,13 @@ def scoring_streaks(stat_pages: DataFrame, points: int = 20, long_run: int = 3,
     nb = with_neighbour(nb, group, ["hot"], 1, "next_")
     starts = nb.where(F.col("hot") & ~(F.col("prev_found") & F.coalesce(F.col("prev_hot"), F.lit(False))))
     ends = nb.where(F.col("hot") & ~(F.col("next_found") & F.coalesce(F.col("next_hot"), F.lit(False))))
-    # Runs never overlap, so the k-th start in the order pairs with the k-th end.
-    s = global_order(starts.select(*group, F.col("_g").alias("start")), ["start"], position="_r")
-    e = global_order(ends.select(F.col("_g").alias("end")), ["end"], position="_r")
-    runs = s.join(e, "_r").select(*group, (F.col("end") - F.col("start") + 1).alias("len"))
+    # Runs never overlap, so in the order of (position, start before end) every start is
+    # followed directly by the end of its run.
+    events = starts.select(*group, "_g", F.lit(0).alias("kind")).unionByName(
+        ends.select(*group, "_g", F.lit(1).alias("kind")))
+    events = global_order(events.withColumnRenamed("_g", "at"), ["at", "kind"], position="_e")
+    paired = with_neighbour(events, [], ["at"], 1, "end_", position="_e").where(F.col("kind") == 0)
+    runs = paired.select(*group, (F.col("end_at") - F.col("at") + 1).alias("len"))
     per_group = runs.groupBy(*group).agg(
         F.max("len").alias("longest_streak"),
         F.count(F.when(F.col("len") >= long_run, 1)).alias("streaks"))
