@@ -31,8 +31,10 @@ def global_order(df: DataFrame, keys: Sequence[str], position: str = "_g",
     numbering and a lost executor recomputes from the written table.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count adaptive execution may merge small range partitions; it merges
+    # only neighbours, so the partitions stay in key order.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
     numbered = ranged.select("*", F.shiftright(mid, _LOCAL_BITS).alias("_pid"),
                              (mid.bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_i"))
