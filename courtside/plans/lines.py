@@ -249,16 +249,20 @@ def team_box_totals(stat_pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("players"), *[_sum0(c) for c in BOX_TOTALS])
 
 
-def distinct_players_approx(stat_pages: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct players (HyperLogLog++, relative error ``rsd``) and exact
-    distinct lines per season, over every landed line occurrence.
-
-    The two counts are separate aggregations joined on the season: combined in one
-    aggregation, the exact distinct count would make Spark keep a sketch per (season, line)
-    group instead of one per season.
+def distinct_players_approx(stat_pages: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct players and exact distinct lines per season, over every landed
+    line occurrence.
+
+    Players are counted with an HLL sketch of 2^lg_k buckets (relative standard error about
+    1.04 / 2^(lg_k/2), 0.4% at the default, and exact while counts are small).  The sketch is
+    a single object per season in the aggregation buffer, and sketches merge, so partial
+    aggregation keeps one per season and map task.  The exact line count is a separate
+    aggregation joined on the season: combined in one aggregation, the distinct count would
+    make Spark keep a sketch per (season, line) group.
     """
     occ = line_records(stat_pages, ["season", "player_id"], keep=())
-    players = occ.groupBy("season").agg(F.approx_count_distinct("player_id", rsd).alias("players"))
+    players = occ.groupBy("season").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_k)).alias("players"))
     lines = occ.select("season", "stat_id").distinct().groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"))
     return players.join(lines, "season").select("season", "players", "lines")
