@@ -412,3 +412,7 @@ def season_scoring_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_career_highs(spark: SparkSession, folder: str) -> DataFrame:
     return plans_lines.player_career_highs(read_table(spark, folder, "stat_pages"))
+
+
+def team_rest_days(spark: SparkSession, folder: str) -> DataFrame:
+    return plans_games.team_rest_days(read_table(spark, folder, "game_pages"))

@@ -281,3 +281,33 @@ def shared_feed_games(game_pages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(feed_value("feed", "team_ids[]"))).alias("team_ids"),
     )
     return per_game.where(F.col("feeds") >= 2)
+
+
+def rest_bucket(diff) -> F.Column:
+    """Home rest minus visitor rest in days, capped to -3..3; null when either is unknown."""
+    c = F.col(diff) if isinstance(diff, str) else diff
+    return F.greatest(F.lit(-3), F.least(F.lit(3), c)).cast("int")
+
+
+def team_rest_days(game_pages: DataFrame) -> DataFrame:
+    """Per season and rest advantage (home team's days since its previous final game minus
+    the visitor's, capped to -3..3): final games, home wins and the home win share.  Games
+    where a team has no earlier final game are left out.  The previous game of each team comes
+    from positions in one total order of team games, not a window per team."""
+    games = final_games(current_games(game_pages, SIDE_FIELDS + ["status", "season", "game_date"]))
+    sides = games.select("game_id", "game_date", F.explode(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team_id").alias("team_id")),
+        F.struct(F.lit("visitor").alias("side"), F.col("visitor_team_id").alias("team_id")),
+    )).alias("s")).select("game_id", "game_date", "s.side", "s.team_id")
+    ordered = global_order(sides, ["team_id", "game_date", "game_id", "side"])
+    prev = with_neighbour(ordered, ["team_id"], ["game_date"], -1, "prev_")
+    rest = prev.select("game_id", "side", F.datediff("game_date", "prev_game_date").alias("rest"))
+    per_game = rest.groupBy("game_id").agg(
+        F.max(F.when(F.col("side") == "home", F.col("rest"))).alias("home_rest"),
+        F.max(F.when(F.col("side") == "visitor", F.col("rest"))).alias("visitor_rest"))
+    joined = games.join(per_game, "game_id").where(
+        F.col("home_rest").isNotNull() & F.col("visitor_rest").isNotNull())
+    agg = joined.groupBy("season", rest_bucket(F.col("home_rest") - F.col("visitor_rest")).alias("rest_advantage")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("home_team_score") > F.col("visitor_team_score"), 1)).alias("home_wins"))
+    return agg.withColumn("home_win_share", (F.col("home_wins") / F.col("games")).cast("double"))

@@ -51,3 +51,34 @@ def test_player_career_highs(spark, odd):
                                     ("reb", (r.max_reb, r.max_reb_game_id)),
                                     ("ast", (r.max_ast, r.max_ast_game_id))):
             assert (value, game) == (b[name][:2] if name in b else (None, None)), (p, name)
+
+
+FINALS = """
+SELECT r.id, r.season, CAST(substr(r.date, 1, 10) AS DATE), r.home_team.id, r.visitor_team.id,
+       r.home_team_score, r.visitor_team_score
+FROM (SELECT r, row_number() OVER (PARTITION BY r.id
+                                   ORDER BY fetched_at DESC, crawl_id DESC, feed DESC, page DESC) AS rn
+      FROM (SELECT *, unnest(data) AS r FROM game_pages WHERE data IS NOT NULL AND meta IS NOT NULL))
+WHERE rn = 1 AND r.status = 'Final'
+"""
+
+
+def test_team_rest_days(spark, odd):
+    games = duck(odd).execute(FINALS).fetchall()
+    sides = sorted([(h, d, g, "home") for g, _, d, h, _, _, _ in games]
+                   + [(v, d, g, "visitor") for g, _, d, _, v, _, _ in games],
+                   key=lambda x: (x[0] is not None, x[0] or 0, x[1] is not None, x[1] or 0, x[2], x[3]))
+    rest = {}
+    for i, (team, day, game, side) in enumerate(sides):
+        prev = sides[i - 1] if i > 0 else None
+        if prev is not None and prev[0] == team and day is not None and prev[1] is not None:
+            rest[(game, side)] = (day - prev[1]).days
+    want = defaultdict(lambda: [0, 0])
+    for g, season, _, _, _, hs, vs in games:
+        if (g, "home") in rest and (g, "visitor") in rest:
+            b = max(-3, min(3, rest[(g, "home")] - rest[(g, "visitor")]))
+            want[(season, b)][0] += 1
+            want[(season, b)][1] += int(hs is not None and vs is not None and hs > vs)
+    got = {(r.season, r.rest_advantage): [r.games, r.home_wins]
+           for r in jobs.team_rest_days(spark, odd).collect()}
+    assert got == dict(want)
