@@ -97,3 +97,26 @@ def group_starts(ordered: DataFrame, group: Sequence[str], columns: Sequence[str
     first = F.min_by(F.struct(F.col(position).alias("_start"), *[F.col(c).alias(f"_start_{c}") for c in columns]),
                      F.col(position))
     return ordered.groupBy(*group).agg(first.alias("_s")).select(*group, "_s.*")
+
+
+# A key with more rows than this is hot: its rows go through the ordered path.  A group of
+# this size still sorts comfortably inside one task.
+HOT_KEY_ROWS = 1_000_000
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS):
+    """Split ``df`` into (rows of ordinary keys, rows of hot keys or None).
+
+    Keys are counted with a partial aggregation; the hot ones number at most
+    rows / threshold, which bounds the broadcast list.  Keys match null-safely, so a hot
+    null key is caught too.  When no key is hot the second part is None, so callers skip
+    the ordered path entirely.
+    """
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > threshold).select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
+    hot = cut_lineage(df.sparkSession, hot, "hot_keys")
+    if hot.isEmpty():
+        return df, None
+    cond = same_group([df[k] for k in keys], [hot[f"_hot_{k}"] for k in keys])
+    hot_b = F.broadcast(hot)
+    return df.join(hot_b, cond, "left_anti"), df.join(hot_b, cond, "left_semi")

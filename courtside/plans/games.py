@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import feed_value, is_team_feed
 from courtside.operators.current import current_games, final_games, game_records
-from courtside.operators.ordered import global_order, with_neighbour
+from courtside.operators.ordered import HOT_KEY_ROWS, global_order, split_hot_keys, with_neighbour
+from courtside.session import cut_lineage
 from courtside.operators.records import explode_records, valid_pages
 from courtside.operators.selection import REPORT_SEASON, REPORT_TEAM_IDS, filter_season
 
@@ -195,17 +196,30 @@ def game_status_timeline(game_pages: DataFrame) -> DataFrame:
     )
 
 
-def game_state_history(game_pages: DataFrame, method: str = "ordered") -> DataFrame:
+def game_state_history(game_pages: DataFrame, method: str = "auto",
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The history of each game's (status, home score, visitor score) as seen by successive
     fetches: consecutive observations with equal state merge into one run, valid from its
     first fetch until the next run starts (open-ended for the last run).
 
-    ``method="ordered"`` compares each observation with the previous one in one total order
-    of all observations, joined by position, so a game fetched very often never fills one
-    task; ``method="window"`` uses a lag window per game.
+    ``method="window"`` uses a lag window per game.  ``method="ordered"`` compares each
+    observation with the previous one in one total order of all observations, joined by
+    position, so a game fetched very often never fills one task.  ``method="auto"`` (the
+    default) sends games with more than ``hot_rows`` distinct observations the ordered way.
     """
     state = ["status", "home_team_score", "visitor_team_score"]
     obs = _observations(game_pages, state).dropDuplicates(["game_id", "fetched_at", *state])
+    return _state_history(obs, state, method, hot_rows)
+
+
+def _state_history(obs: DataFrame, state, method: str, hot_rows: int) -> DataFrame:
+    if method == "auto":
+        obs = cut_lineage(obs.sparkSession, obs, "game_observations")
+        cold, hot = split_hot_keys(obs, ["game_id"], hot_rows)
+        if hot is None:
+            return _state_history(cold, state, "window", hot_rows)
+        return _state_history(cold, state, "window", hot_rows).unionByName(
+            _state_history(hot, state, "ordered", hot_rows))
     if method == "window":
         w = Window.partitionBy("game_id").orderBy("fetched_at")
         prev = F.struct(*[F.lag(c).over(w) for c in state])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import minutes_seconds, minutes_unparsed
 from courtside.operators.current import current_games, current_lines, final_games, line_records
-from courtside.operators.ordered import global_order, with_neighbour
+from courtside.operators.ordered import HOT_KEY_ROWS, global_order, split_hot_keys, with_neighbour
+from courtside.session import cut_lineage
 
 CURRENT_LINE_COLUMNS = (
     "stat_id", "game_id", "season", "team_id", "player_id", "player_team_id", "first_name",
@@ -152,16 +153,30 @@ def _career_order(*partition):
     return Window.partitionBy(*partition).orderBy("game_date", "game_id", "stat_id")
 
 
-def rolling_scoring_form(stat_pages: DataFrame, games: int = 5, method: str = "ordered") -> DataFrame:
+def rolling_scoring_form(stat_pages: DataFrame, games: int = 5, method: str = "auto",
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """At every line, the player's mean points over this and the previous ``games - 1``
     lines in date order, across seasons.
 
-    ``method="ordered"`` numbers all lines in one total order and gathers each window by an
-    equi-join on positions, so a player with a huge share of the lines is spread over many
-    tasks.  ``method="window"`` is the plain window partitioned by player.
+    ``method="window"`` is a window partitioned by player.  ``method="ordered"`` numbers all
+    lines in one total order and gathers each window by an equi-join on positions, so a
+    player with a huge share of the lines is spread over many tasks.  ``method="auto"`` (the
+    default) sends players with more than ``hot_rows`` lines the ordered way and the rest
+    through the window.
     """
     lines = current_lines(stat_pages, ["player_id", "game_id", "game_date", "pts"])
+    return _rolling(lines, games, method, hot_rows)
+
+
+def _rolling(lines: DataFrame, games: int, method: str, hot_rows: int) -> DataFrame:
     avg_name = f"avg_pts_{games}"
+    if method == "auto":
+        lines = cut_lineage(lines.sparkSession, lines, "current_lines")
+        cold, hot = split_hot_keys(lines, ["player_id"], hot_rows)
+        if hot is None:
+            return _rolling(cold, games, "window", hot_rows)
+        return _rolling(cold, games, "window", hot_rows).unionByName(
+            _rolling(hot, games, "ordered", hot_rows))
     if method == "window":
         w = _career_order("player_id").rowsBetween(-(games - 1), 0)
         return lines.select(
@@ -183,16 +198,29 @@ def rolling_scoring_form(stat_pages: DataFrame, games: int = 5, method: str = "o
 
 
 def scoring_streaks(stat_pages: DataFrame, points: int = 20, long_run: int = 3,
-                    method: str = "ordered") -> DataFrame:
+                    method: str = "auto", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per player and season, the longest run of consecutive games with at least ``points``
     points (a null ends a run), and how many runs reached ``long_run`` games.
 
+    ``method="window"`` is a running count in a window per player and season.
     ``method="ordered"`` finds where runs start and end from each line's neighbours in one
-    total order and pairs the k-th start with the k-th end, so no player's lines gather in
-    one task.  ``method="window"`` is a running count in a window per player and season.
+    total order and pairs each start with the end that follows it, so no player's lines
+    gather in one task.  ``method="auto"`` (the default) sends (player, season) groups with
+    more than ``hot_rows`` lines the ordered way and the rest through the window.
     """
     lines = current_lines(stat_pages, ["player_id", "season", "game_id", "game_date", "pts"])
+    return _streaks(lines, points, long_run, method, hot_rows)
+
+
+def _streaks(lines: DataFrame, points: int, long_run: int, method: str, hot_rows: int) -> DataFrame:
     hot = F.coalesce(F.col("pts") >= points, F.lit(False))
+    if method == "auto":
+        lines = cut_lineage(lines.sparkSession, lines, "current_lines")
+        cold, heavy = split_hot_keys(lines, ["player_id", "season"], hot_rows)
+        if heavy is None:
+            return _streaks(cold, points, long_run, "window", hot_rows)
+        return _streaks(cold, points, long_run, "window", hot_rows).unionByName(
+            _streaks(heavy, points, long_run, "ordered", hot_rows))
     if method == "window":
         w = _career_order("player_id", "season").rowsBetween(Window.unboundedPreceding, 0)
         # Every cold line starts a new run id; the hot lines after it share that id.

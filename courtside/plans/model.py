@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.current import current_games, final_games
-from courtside.operators.ordered import global_order, group_starts, sums_before
+from courtside.operators.ordered import HOT_KEY_ROWS, global_order, group_starts, split_hot_keys, sums_before
+from courtside.session import cut_lineage
 
 FORM_GAMES = 10
 FEATURES = (
@@ -37,16 +38,29 @@ def _final_sides(game_pages: DataFrame) -> DataFrame:
     ))).withColumn("won", (F.col("margin") > 0).cast("double"))
 
 
-def team_form(game_pages: DataFrame, form_games: int = FORM_GAMES, method: str = "ordered") -> DataFrame:
+def team_form(game_pages: DataFrame, form_games: int = FORM_GAMES, method: str = "auto",
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per final game and side: the team's win share and mean margin over its previous
     ``form_games`` final games, its season-to-date win share, and its number of earlier
     games.  Values are null before a team's first game (of the season, for the season share).
 
-    ``method="ordered"`` works on positions in one total order of all team games (see
+    ``method="window"`` uses windows per team and per team and season.  ``method="ordered"``
+    works on positions in one total order of all team games (see
     ``courtside.operators.ordered``), so a team with a huge share of the games is spread
-    over many tasks; ``method="window"`` uses windows per team and per team and season.
+    over many tasks.  ``method="auto"`` (the default) sends teams with more than ``hot_rows``
+    games the ordered way and the rest through the windows.
     """
-    sides = _final_sides(game_pages)
+    return _form(_final_sides(game_pages), form_games, method, hot_rows)
+
+
+def _form(sides: DataFrame, form_games: int, method: str, hot_rows: int) -> DataFrame:
+    if method == "auto":
+        sides = cut_lineage(sides.sparkSession, sides, "team_sides")
+        cold, hot = split_hot_keys(sides, ["team_id"], hot_rows)
+        if hot is None:
+            return _form(cold, form_games, "window", hot_rows)
+        return _form(cold, form_games, "window", hot_rows).unionByName(
+            _form(hot, form_games, "ordered", hot_rows))
     if method == "window":
         order = Window.partitionBy("team_id").orderBy("game_date", "game_id")
         recent = order.rowsBetween(-form_games, -1)

@@ -43,7 +43,9 @@ def test_team_form_methods_agree(spark, odd):
     from courtside.plans import model
     from tests.oracle import rows_of_spark
     pages = read_table(spark, odd, "game_pages")
-    assert rows_of_spark(model.team_form(pages)) == rows_of_spark(model.team_form(pages, method="window"))
+    want = rows_of_spark(model.team_form(pages, method="window"))
+    assert rows_of_spark(model.team_form(pages, method="ordered")) == want
+    assert rows_of_spark(model.team_form(pages, hot_rows=30)) == want
 
 
 def test_sums_before(spark):
@@ -55,3 +57,13 @@ def test_sums_before(spark):
         want[i] = acc
         acc += i % 3
     assert {r.k: r.v_before for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("hot_rows", [0, 40, 10**9])
+def test_hot_key_split_matches(spark, odd, hot_rows):
+    """All keys hot, some keys hot, no key hot: the same result as the SQL statement."""
+    sp, gp = read_table(spark, odd, "stat_pages"), read_table(spark, odd, "game_pages")
+    con = duck(odd)
+    assert_same(lines.rolling_scoring_form(sp, hot_rows=hot_rows), con, statements()["rolling_scoring_form"])
+    assert_same(lines.scoring_streaks(sp, hot_rows=hot_rows), con, statements()["scoring_streaks"])
+    assert_same(games.game_state_history(gp, hot_rows=hot_rows), con, statements()["game_state_history"])
