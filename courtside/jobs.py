@@ -54,14 +54,17 @@ def documented_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_team_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected games joined to current lines on game and team together."""
     return reports.game_team_join(*_pages(spark, folder))
 
 
 def player_total_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per player over the selected games, each game counted once."""
     return reports.player_total_points(*_pages(spark, folder))
 
 
 def steals_per_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Steals recorded in each selected game, from the lines' own steals field."""
     return reports.steals_per_game(*_pages(spark, folder))
 
 
@@ -92,42 +95,52 @@ def current_games_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def games_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Current games and completed (final) games on each calendar date."""
     return plans_games.games_per_day(read_table(spark, folder, "game_pages"))
 
 
 def season_date_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last game date of each season label, and games dated outside its window."""
     return plans_games.season_date_span(read_table(spark, folder, "game_pages"))
 
 
 def margin_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Final games per season and winning-margin bucket."""
     return plans_games.margin_distribution(read_table(spark, folder, "game_pages"))
 
 
 def overtime_and_home_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of final games won at home and share that went to overtime, per season and phase."""
     return plans_games.overtime_and_home_rates(read_table(spark, folder, "game_pages"))
 
 
 def team_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current game as a home row and a visitor row, with opponent and result."""
     return plans_games.team_sides(read_table(spark, folder, "game_pages"))
 
 
 def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Won-lost records and points for and against of every team in every season."""
     return plans_games.team_season_records(read_table(spark, folder, "game_pages"))
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Season series of every pair of teams that met in a final game."""
     return plans_games.head_to_head(read_table(spark, folder, "game_pages"))
 
 
 def season_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Current games whose season label is ``season``, whatever their calendar date."""
     return plans_games.season_games(read_table(spark, folder, "game_pages"))
 
 
 def team_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Current games of one season in which a listed team plays on either side."""
     return plans_games.team_games(read_table(spark, folder, "game_pages"))
 
 
 def game_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each game was first seen, when it was first seen final, and how often."""
     return plans_games.game_status_timeline(read_table(spark, folder, "game_pages"))
 
 
@@ -145,14 +158,17 @@ def team_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Team full names carried by two or more team ids."""
     return plans_games.team_name_collisions(read_table(spark, folder, "game_pages"))
 
 
 def shared_feed_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games listed in two or more team feeds."""
     return plans_games.shared_feed_games(read_table(spark, folder, "game_pages"))
 
 
 def flat_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed game record occurrence as a seven-column row, repeats kept."""
     return flatten.flatten_games(read_table(spark, folder, "game_pages"))
 
 
@@ -173,58 +189,72 @@ def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stat_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose values changed between fetches, with the fields that changed."""
     return plans_lines.stat_corrections(read_table(spark, folder, "stat_pages"))
 
 
 def double_doubles(spark: SparkSession, folder: str) -> DataFrame:
+    """Double-doubles and triple-doubles per player and season."""
     return plans_lines.double_doubles(read_table(spark, folder, "stat_pages"))
 
 
 def player_team_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who played for two or more teams in a season, teams in order of first line."""
     return plans_lines.player_team_moves(read_table(spark, folder, "stat_pages"))
 
 
 def top_scoring_performances(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``top`` highest single-game point totals of each season (ties by stat id)."""
     return plans_lines.top_scoring_performances(read_table(spark, folder, "stat_pages"))
 
 
 def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, points, rebounds, assists, steals and blocks per player and season."""
     return plans_lines.player_season_totals(read_table(spark, folder, "stat_pages"))
 
 
 def player_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds played, games played and unparsable minutes texts per player and season."""
     return plans_lines.player_minutes(read_table(spark, folder, "stat_pages"))
 
 
 def shooting_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Shooting percentages per player and season from made and attempted totals."""
     return plans_lines.shooting_efficiency(read_table(spark, folder, "stat_pages"))
 
 
 def rolling_scoring_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's mean points over the current and previous four games, at every line."""
     return plans_lines.rolling_scoring_form(read_table(spark, folder, "stat_pages"))
 
 
 def scoring_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of 20-point games per player and season, and runs of three or more."""
     return plans_lines.scoring_streaks(read_table(spark, folder, "stat_pages"))
 
 
 def player_team_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: lines whose player's current team differs, and lines with none."""
     return plans_lines.player_team_mismatch(read_table(spark, folder, "stat_pages"))
 
 
 def team_box_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's box score in each game, summed from its players' current lines."""
     return plans_lines.team_box_totals(read_table(spark, folder, "stat_pages"))
 
 
 def distinct_players_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct players and exact distinct lines per season."""
     return plans_lines.distinct_players_approx(read_table(spark, folder, "stat_pages"))
 
 
 def landing_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile landing delay of current lines per season."""
     return plans_lines.landing_lag_quantiles(read_table(spark, folder, "stat_pages"))
 
 
 def flat_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed box-score line occurrence: game, team, player, name and points."""
     return flatten.flatten_stats(read_table(spark, folder, "stat_pages"))
 
 
@@ -238,6 +268,7 @@ def box_score_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current line with its game's date, side, opponent and the team's result."""
     return plans_lines.player_game_log(*_pages(spark, folder))
 
 
@@ -262,14 +293,17 @@ def page_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertised page and record totals of every landed feed next to what landed."""
     return plans_landing.feed_page_counts(_page_tables(spark, folder))
 
 
 def page_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """One request per page 1..total_pages of every discovered feed of every crawl."""
     return plans_landing.page_request_plan(_page_tables(spark, folder))
 
 
 def missing_pages_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages each crawl still owes, for a restart that fetches only those."""
     return plans_landing.missing_pages_restart(_page_tables(spark, folder))
 
 
@@ -283,10 +317,12 @@ def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and landing run: rows, landings, valid pages, error rows and time span."""
     return plans_landing.crawl_summary(_page_tables(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column and nested field of both page tables with type, values and nulls."""
     return plans_landing.column_profile(_page_tables(spark, folder))
 
 
@@ -299,20 +335,24 @@ def page_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct feed split into its season, team and game keys."""
     return plans_landing.feed_keys(_page_tables(spark, folder))
 
 
 # ---- request log ---------------------------------------------------------------------------
 
 def fetch_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint and UTC hour: requests, successes, HTTP errors, timeouts, error share."""
     return plans_requests.fetch_error_rates(read_table(spark, folder, "fetch_log"))
 
 
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every requested page after retries."""
     return plans_requests.retry_outcomes(read_table(spark, folder, "fetch_log"))
 
 
 def request_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile latency of successful requests."""
     return plans_requests.request_latency_percentiles(read_table(spark, folder, "fetch_log"))
 
 
@@ -330,10 +370,12 @@ def parse_id_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For every listed id: how many lines name it, whether any valid game page holds that ..."""
     return plans_lists.id_list_coverage(read_table(spark, folder, "id_lists"), *_pages(spark, folder))
 
 
 def stats_for_id_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines of the games named in the id lists (each game once however often it is ..."""
     return plans_lists.stats_for_id_list(read_table(spark, folder, "id_lists"),
                                          read_table(spark, folder, "stat_pages"))
 
@@ -356,11 +398,13 @@ def team_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_name_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Watchlist names that match no known team name exactly, with a suggestion when ..."""
     return plans_lists.watchlist_name_quality(read_table(spark, folder, "watchlists"),
                                               read_table(spark, folder, "game_pages"))
 
 
 def watchlist_season_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every watchlist: its resolved teams' final games of its season, and each ..."""
     return plans_lists.watchlist_season_report(read_table(spark, folder, "watchlists"),
                                                *_pages(spark, folder))
 
@@ -396,6 +440,7 @@ def streaming_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
 # ---- ratings and models --------------------------------------------------------------------
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Team Elo ratings after every current final game, processed in date order."""
     from courtside.plans import ratings
     return ratings.elo_ratings(spark, read_table(spark, folder, "game_pages"))
 
@@ -407,12 +452,15 @@ def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_scoring_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``top`` players by total points in each season (ties by player id), with games ..."""
     return plans_lines.season_scoring_leaders(read_table(spark, folder, "stat_pages"))
 
 
 def player_career_highs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's best single-game points, rebounds and assists over current lines, with ..."""
     return plans_lines.player_career_highs(read_table(spark, folder, "stat_pages"))
 
 
 def team_rest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and rest advantage (home team's days since its previous final game minus ..."""
     return plans_games.team_rest_days(read_table(spark, folder, "game_pages"))
