@@ -370,12 +370,12 @@ def parse_id_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """For every listed id: how many lines name it, whether any valid game page holds that ..."""
+    """For every listed id: requests, whether a game landed, and its landed lines."""
     return plans_lists.id_list_coverage(read_table(spark, folder, "id_lists"), *_pages(spark, folder))
 
 
 def stats_for_id_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lines of the games named in the id lists (each game once however often it is ..."""
+    """Current lines of the games named in the id lists."""
     return plans_lists.stats_for_id_list(read_table(spark, folder, "id_lists"),
                                          read_table(spark, folder, "stat_pages"))
 
@@ -398,13 +398,13 @@ def team_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_name_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Watchlist names that match no known team name exactly, with a suggestion when ..."""
+    """Watchlist names matching no team exactly, with a case or spacing suggestion."""
     return plans_lists.watchlist_name_quality(read_table(spark, folder, "watchlists"),
                                               read_table(spark, folder, "game_pages"))
 
 
 def watchlist_season_report(spark: SparkSession, folder: str) -> DataFrame:
-    """For every watchlist: its resolved teams' final games of its season, and each ..."""
+    """Each watchlist's teams' final games of its season, with players' points."""
     return plans_lists.watchlist_season_report(read_table(spark, folder, "watchlists"),
                                                *_pages(spark, folder))
 
@@ -452,15 +452,15 @@ def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_scoring_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``top`` players by total points in each season (ties by player id), with games ..."""
+    """The ten players with the most points in each season."""
     return plans_lines.season_scoring_leaders(read_table(spark, folder, "stat_pages"))
 
 
 def player_career_highs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each player's best single-game points, rebounds and assists over current lines, with ..."""
+    """Each player's best single-game points, rebounds and assists, with the games."""
     return plans_lines.player_career_highs(read_table(spark, folder, "stat_pages"))
 
 
 def team_rest_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Per season and rest advantage (home team's days since its previous final game minus ..."""
+    """Home win share of final games by rest advantage, per season."""
     return plans_games.team_rest_days(read_table(spark, folder, "game_pages"))
