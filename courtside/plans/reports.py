@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.current import current_games, current_lines
+from courtside.operators.shape import add_constant, conform_columns, fill_nulls
 from courtside.operators.selection import (
     REPORT_SEASON,
     REPORT_TEAM_IDS,
@@ -43,15 +44,23 @@ def resolve_team_name(home_id="home_team_id", home_name="home_team_name",
     return F.when(F.col(team_id) == F.col(home_id), F.col(home_name)).otherwise(F.col(visitor_name))
 
 
+def join_games_stats(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Inner equi-join on the game id alone, the key once and first: unmatched games and
+    lines drop, and a game occurring twice doubles its lines."""
+    return games.join(lines, "game_id", "inner")
+
+
 def _report_rows(games: DataFrame, lines: DataFrame) -> DataFrame:
-    joined = games.join(lines, "game_id", "inner")
-    return joined.select(
-        "game_id", "home_team_name", "home_team_score", "visitor_team_name",
-        "visitor_team_score", "team_id", "player_name",
-        F.col("pts").cast("int").alias("points"),
-        resolve_team_name().alias("team"),
-        F.lit(0).cast("int").alias("nb_steals"),
-    )
+    joined = join_games_stats(games, lines)
+    report = conform_columns(joined, {
+        "game_id": "game_id", "home_team_name": "home_team_name",
+        "home_team_score": "home_team_score", "visitor_team_name": "visitor_team_name",
+        "visitor_team_score": "visitor_team_score", "team_id": "team_id",
+        "player_name": "player_name", "points": F.col("pts").cast("int"),
+        "team": resolve_team_name(),
+    })
+    # The source carries no steals for this report: a zero column, filled where null.
+    return fill_nulls(add_constant(report, "nb_steals", 0, "int"), 0, ["nb_steals"])
 
 
 def game_feed_lines(stat_pages: DataFrame, fields: Sequence[str] = _LINE_COLS) -> DataFrame:
@@ -88,17 +97,11 @@ def draft_report(game_pages, stat_pages, season=REPORT_SEASON, team_ids=REPORT_T
     games = team_feed_games(game_pages, season, team_ids,
                             ["game_id", "home_team_id", "home_team_name", "visitor_team_name"])
     lines = game_feed_lines(stat_pages)
-    joined = games.join(lines, "game_id", "inner")
-    return joined.select(
-        F.col("game_id").alias("match_id"),
-        F.col("home_team_name").alias("homeTeam"),
-        F.col("visitor_team_name").alias("visitorTeam"),
-        "team_id",
-        "player_name",
-        F.col("pts").cast("int").alias("points"),
-        F.when(F.col("team_id") == F.col("home_team_id"), F.col("home_team_name"))
-        .otherwise(F.col("visitor_team_name")).alias("team"),
-    )
+    return conform_columns(join_games_stats(games, lines), {
+        "match_id": "game_id", "homeTeam": "home_team_name", "visitorTeam": "visitor_team_name",
+        "team_id": "team_id", "player_name": "player_name", "points": F.col("pts").cast("int"),
+        "team": resolve_team_name(),
+    })
 
 
 def selected_games(game_pages: DataFrame, season=REPORT_SEASON, team_ids=REPORT_TEAM_IDS,

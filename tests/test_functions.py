@@ -83,3 +83,17 @@ def test_utc_hour_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == int(dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_shape_operators(spark):
+    from courtside.operators import shape
+    df = spark.createDataFrame([(1, "13, 1,,24", None), (2, "", 5)], "id BIGINT, keys STRING, n INT")
+    keys = shape.split_key_list(df.select("id", "keys"), "keys")
+    assert sorted((r.id, r.key) for r in keys.collect()) == [(1, "1"), (1, "13"), (1, "24")]
+    filled = shape.fill_nulls(shape.add_constant(df, "zero", 0, "int"), 0, ["n"])
+    assert sorted((r.id, r.n, r.zero) for r in filled.collect()) == [(1, 0, 0), (2, 5, 0)]
+    conformed = shape.conform_columns(df, {"game": "id", "twice": F.col("id") * 2})
+    assert conformed.columns == ["game", "twice"]
+    sides = spark.createDataFrame([("A", 2, 5), ("A", 1, 9), ("B", 3, 1)], "name STRING, id BIGINT, t BIGINT")
+    first = {r.name: r.id for r in shape.first_seen_distinct(sides, "name", "id", ["t"]).collect()}
+    assert first == {"A": 2, "B": 3}
