@@ -81,7 +81,7 @@ def next_crawl_id(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.agg((F.coalesce(F.max("crawl_id"), F.lit(0)) + 1).alias("crawl_id"))
 
 
-def season_pipeline(spark: SparkSession, team_names: DataFrame, season: int,
+def season_report_for_teams(spark: SparkSession, team_names: DataFrame, season: int,
                     directory_pages: DataFrame, transport: Callable, crawl_id: int,
                     report_path: str, **options) -> DataFrame:
     """Team names and a season to the box-score report, in one run.
@@ -98,14 +98,14 @@ def season_pipeline(spark: SparkSession, team_names: DataFrame, season: int,
     teams = team_names.select("team_name").distinct().join(ids, "team_name") \
         .select(F.lit(season).cast("bigint").alias("season"), "team_id")
     games, _ = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
-                                 schemas.GAME_BODY_SCHEMA, crawl_id, "season_pipeline/games",
+                                 schemas.GAME_BODY_SCHEMA, crawl_id, "season_report_for_teams/games",
                                  **options)
     # Only the listed names' ids (a handful, bounded by the names asked for) reach the driver.
     team_ids = sorted(r.team_id for r in teams.collect())
     listed = games.where(F.col("data").isNotNull()).select(F.explode("data.id").alias("game_id")) \
         .distinct().select("game_id", F.lit(season).cast("bigint").alias("season"))
     stats, _ = fetch.crawl_feeds(spark, fetch.game_box_score_feeds(listed), transport,
-                                 schemas.STAT_BODY_SCHEMA, crawl_id, "season_pipeline/stats",
+                                 schemas.STAT_BODY_SCHEMA, crawl_id, "season_report_for_teams/stats",
                                  **options)
     report = box_score_report(games, stats, season, team_ids)
     csv_sink(report, report_path, header=True)

@@ -69,13 +69,13 @@ HEADER = ("game_id,home_team_name,home_team_score,visitor_team_name,visitor_team
           "team_id,player_name,points,team,nb_steals")
 
 
-def test_season_pipeline_golden_csv(spark, scratch):
+def test_season_report_for_teams_golden_csv(spark, scratch):
     directory, _ = acquisition.fetch.crawl_feeds(
         spark, acquisition.fetch.all_games_feed(spark), LeagueApi(),
         acquisition.schemas.GAME_BODY_SCHEMA, 1, "golden_directory", backoff=0.0)
     names = spark.createDataFrame([("Alder Owls",), ("Birch Foxes",), ("alder owls",)], "team_name STRING")
     out = os.path.join(scratch, "report")
-    report = acquisition.season_pipeline(spark, names, 2021, directory, LeagueApi(), 2, out, backoff=0.0)
+    report = acquisition.season_report_for_teams(spark, names, 2021, directory, LeagueApi(), 2, out, backoff=0.0)
     assert report.columns == list(reports.REPORT_COLUMNS)
     lines = []
     for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
