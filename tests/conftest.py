@@ -50,7 +50,11 @@ def sf0001(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(data_root, "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture()
