@@ -20,7 +20,8 @@ from courtside.operators.records import latest
 _VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path itself and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Numbers of the fully written versions of the table at ``table_path``."""
-    fs, root, jvm = _fs(spark, table_path)
+    fs, root, jvm = filesystem(spark, table_path)
     if not fs.exists(root):
         return []
     versions = []
@@ -44,7 +45,7 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
 def _next_version(spark: SparkSession, table_path: str) -> int:
     """One more than any version folder present, committed or left half-written by a lost
     job, so a new version never lands in an existing folder."""
-    fs, root, _ = _fs(spark, table_path)
+    fs, root, _ = filesystem(spark, table_path)
     if not fs.exists(root):
         return 1
     numbers = [int(st.getPath().getName()[len(_VERSION_PREFIX):]) for st in fs.listStatus(root)

@@ -5,7 +5,6 @@ import random
 
 import pyarrow.parquet as pq
 
-from courtside.operators.merge import committed_versions
 from courtside.streaming import fetch_monitor, stat_lines
 from courtside.plans import statements
 from tests.oracle import assert_same, duck
@@ -39,17 +38,34 @@ def test_stat_line_stream_resumes(spark, odd, scratch):
             os.link(os.path.join(staged, n), os.path.join(source, n))
 
     land(names[:3])
-    stat_lines.start_stat_line_upsert(spark, source, table, checkpoint,
-                                      max_files_per_trigger=1).awaitTermination()
+    stat_lines.start_stat_line_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
+                                      compact_every=2).awaitTermination()
     land(names[3:])
-    stat_lines.start_stat_line_upsert(spark, source, table, checkpoint,
-                                      max_files_per_trigger=2).awaitTermination()
+    stat_lines.start_stat_line_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
+                                      compact_every=2).awaitTermination()
     result = stat_lines.current_streamed_lines(spark, table)
     assert_same(result, duck(odd), statements()["streaming_stat_line_upsert"])
+    # Six batches with compaction every second batch: bases after batches 1, 3 and 5.
+    assert stat_lines.table_versions(spark, table) == [1, 3, 5]
 
-    versions = committed_versions(spark, table)
+    deltas = sorted(os.listdir(os.path.join(table, "delta")))
     stat_lines.start_stat_line_upsert(spark, source, table, checkpoint).awaitTermination()
-    assert committed_versions(spark, table) == versions
+    assert sorted(os.listdir(os.path.join(table, "delta"))) == deltas
+
+
+def test_replayed_batch_changes_nothing(spark, odd, scratch):
+    table = os.path.join(scratch, "table")
+    pages = spark.read.parquet(os.path.join(odd, "stat_pages.parquet"))
+    lines = stat_lines.batch_latest_lines(pages)
+    # The same batch written twice, as after a failure between its write and its commit.
+    lines.write.parquet(os.path.join(table, "delta", "batch=0", "run=a"))
+    lines.write.parquet(os.path.join(table, "delta", "batch=0", "run=b"))
+    assert_same(stat_lines.current_streamed_lines(spark, table), duck(odd),
+                statements()["streaming_stat_line_upsert"])
+    stat_lines.compact(spark, table, 0)
+    assert stat_lines.table_versions(spark, table) == [0]
+    assert_same(stat_lines.current_streamed_lines(spark, table), duck(odd),
+                statements()["streaming_stat_line_upsert"])
 
 
 def test_fetch_monitor_counts_late_rows(spark, odd, scratch):
