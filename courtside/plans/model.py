@@ -123,6 +123,8 @@ def train_home_win_model(features: DataFrame, test_season: int | None = None):
         test_season = features.agg(F.max("season")).first()[0]
     train = features.where(F.col("season") < test_season)
     test = features.where(F.col("season") == test_season)
+    if train.isEmpty():
+        raise ValueError(f"no decided final games before season {test_season} to train on")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),

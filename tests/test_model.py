@@ -23,3 +23,11 @@ def test_held_out_accuracy_beats_base_rate(spark, data_root):
     home_rate = scored.agg(F.avg("home_won")).first()[0]
     assert n > 500
     assert accuracy > max(home_rate, 1 - home_rate)
+
+
+def test_needs_an_earlier_season(spark, odd):
+    import pytest
+    features = model.game_features(read_table(spark, odd, "game_pages"))
+    first = features.agg(F.min("season")).first()[0]
+    with pytest.raises(ValueError):
+        model.train_home_win_model(features, test_season=first)
