@@ -91,7 +91,7 @@ def current_games_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current version of every landed game into the stored games table."""
     games = plans_games.current_games_table(read_table(spark, folder, "game_pages"))
     return merge.merge_by_key(spark, games, table_dir(spark, "current_games", folder),
-                              "game_id", order=("fetched_at",))
+                              "game_id", order=("fetched_at",), unique=True)
 
 
 def games_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,13 +148,14 @@ def game_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the stored history of game states (one row per game and run)."""
     history = plans_games.game_state_history(read_table(spark, folder, "game_pages"))
     return merge.merge_by_key(spark, history, table_dir(spark, "game_state_history", folder),
-                              ["game_id", "valid_from"])
+                              ["game_id", "valid_from"], unique=True)
 
 
 def team_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest attributes of every team into the stored team table."""
     teams = plans_games.team_dimension(read_table(spark, folder, "game_pages"))
-    return merge.merge_by_key(spark, teams, table_dir(spark, "team_dimension", folder), "team_id")
+    return merge.merge_by_key(spark, teams, table_dir(spark, "team_dimension", folder), "team_id",
+                              unique=True)
 
 
 def team_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,14 +179,14 @@ def current_stat_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current version of every landed line into the stored stat-lines table."""
     lines = plans_lines.current_stat_lines_table(read_table(spark, folder, "stat_pages"))
     return merge.merge_by_key(spark, lines, table_dir(spark, "current_stat_lines", folder),
-                              "stat_id", order=("fetched_at",))
+                              "stat_id", order=("fetched_at",), unique=True)
 
 
 def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest attributes of every player into the stored player table."""
     players = plans_lines.player_dimension(read_table(spark, folder, "stat_pages"))
     return merge.merge_by_key(spark, players, table_dir(spark, "player_dimension", folder),
-                              "player_id")
+                              "player_id", unique=True)
 
 
 def stat_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,17 +71,23 @@ def merge_by_key(
     table_path: str,
     key: str | Sequence[str],
     order: Sequence[str] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Upsert ``updates`` into the stored table at ``table_path`` and return the table.
 
     Per key the row with the greatest ``order`` wins, stored rows included; an incoming row
     equal to the stored one is no change.  Without ``order`` an incoming row replaces the
-    stored row of its key.
+    stored row of its key.  ``unique`` says the updates already hold one row per key, which
+    saves the aggregation that would otherwise reduce them.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = updates.columns
-    incoming = latest(updates, keys, order, [c for c in cols if c not in keys]).select(*cols) \
-        if order else updates.dropDuplicates(keys)
+    if unique:
+        incoming = updates
+    elif order:
+        incoming = latest(updates, keys, order, [c for c in cols if c not in keys]).select(*cols)
+    else:
+        incoming = updates.dropDuplicates(keys)
     current = read_stored(spark, table_path)
     if current is None:
         changes = incoming
