@@ -25,32 +25,37 @@ def _pages(spark: SparkSession, folder: str):
     return read_table(spark, folder, "game_pages"), read_table(spark, folder, "stat_pages")
 
 
+def _export(spark: SparkSession, df: DataFrame, name: str, folder: str, header: bool) -> DataFrame:
+    """Store the result once, export it as CSV to a new folder, and return the stored table,
+    so the caller's reads never recompute the report.  (The CSV itself is not read back:
+    Spark's CSV writer trims spaces by default.)"""
+    stored = merge.replace_table(spark, df, table_dir(spark, name, folder))
+    files.csv_sink(stored, new_output_dir(spark, name), header=header)
+    return stored
+
+
 def box_score_report(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship report, exported as CSV with a header to a new folder."""
-    df = reports.box_score_report(*_pages(spark, folder))
-    files.csv_sink(df, new_output_dir(spark, "box_score_report"), header=True)
-    return df
+    return _export(spark, reports.box_score_report(*_pages(spark, folder)),
+                   "box_score_report", folder, header=True)
 
 
 def box_score_report_distinct_games(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship report with every selected game once, exported as CSV with a header."""
-    df = reports.box_score_report_distinct_games(*_pages(spark, folder))
-    files.csv_sink(df, new_output_dir(spark, "box_score_report_distinct_games"), header=True)
-    return df
+    return _export(spark, reports.box_score_report_distinct_games(*_pages(spark, folder)),
+                   "box_score_report_distinct_games", folder, header=True)
 
 
 def draft_report(spark: SparkSession, folder: str) -> DataFrame:
     """The camelCase draft report, exported as CSV without a header."""
-    df = reports.draft_report(*_pages(spark, folder))
-    files.csv_sink(df, new_output_dir(spark, "draft_report"), header=False)
-    return df
+    return _export(spark, reports.draft_report(*_pages(spark, folder)),
+                   "draft_report", folder, header=False)
 
 
 def documented_report(spark: SparkSession, folder: str) -> DataFrame:
     """The documented report (game and team join, real steals), exported as CSV."""
-    df = reports.documented_report(*_pages(spark, folder))
-    files.csv_sink(df, new_output_dir(spark, "documented_report"), header=True)
-    return df
+    return _export(spark, reports.documented_report(*_pages(spark, folder)),
+                   "documented_report", folder, header=True)
 
 
 def game_team_join(spark: SparkSession, folder: str) -> DataFrame:
