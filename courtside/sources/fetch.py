@@ -44,7 +44,11 @@ RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
 class HttpTransport:
     """GET ``{base_url}/{endpoint}?{query}`` with a timeout; returns (status, body), or
-    (None, None) when no response arrived."""
+    (None, None) when no response arrived.
+
+    A ``file://`` base URL reads a mirror of the API on a shared file system, one file per
+    request named ``<endpoint>?<query>``; such responses carry no status and count as 200.
+    """
 
     def __init__(self, base_url: str, timeout: float = 30.0, headers: dict | None = None):
         self.base_url = base_url.rstrip("/")
@@ -55,7 +59,8 @@ class HttpTransport:
         req = urllib.request.Request(f"{self.base_url}/{endpoint}?{query}", headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
+                status = resp.status if resp.status is not None else 200
+                return status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, TimeoutError, OSError):

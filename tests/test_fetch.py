@@ -131,3 +131,18 @@ def test_resume_fetches_only_owed_pages(spark, scratch):
     after = landing.missing_pages_restart({"game_pages": partial.unionByName(resumed["game_pages"]),
                                            "stat_pages": empty_stats})
     assert after.count() == 0
+
+
+def test_http_transport_reads_a_mirror(spark, scratch):
+    import os
+
+    # A made-up mirror of the games endpoint: one response file per request.
+    for page in (1, 2):
+        records = [{"id": page * 10 + i, "season": 2021} for i in range(2 if page == 1 else 1)]
+        with open(os.path.join(scratch, f"games?page={page}"), "w") as f:
+            f.write(_page(records, page, 2, 3))
+    transport = fetch.HttpTransport("file://" + scratch, timeout=5)
+    landed, log = fetch.crawl_feeds(spark, fetch.all_games_feed(spark), transport,
+                                    schemas.GAME_BODY_SCHEMA, 9, "t_mirror", backoff=0.0)
+    assert sorted(x.id for r in landed.collect() for x in r.data) == [10, 11, 20]
+    assert {r.http_status for r in log.collect()} == {200}
