@@ -69,3 +69,18 @@ def test_raw_page_sink_fails_when_folder_exists(spark, scratch):
     with pytest.raises(Exception):
         files.raw_page_sink(rows, path)
     assert spark.read.json(path).count() == 1
+
+
+@pytest.mark.parametrize("job,table", [
+    ("current_games_upsert", "current_games"),
+    ("current_stat_lines_upsert", "current_stat_lines"),
+    ("team_dimension", "team_dimension"),
+])
+def test_rerunning_an_upsert_job_changes_nothing(spark, odd, job, table):
+    from courtside import jobs
+    first = sorted(map(tuple, getattr(jobs, job)(spark, odd).collect()))
+    path = jobs.table_dir(spark, table, odd)
+    versions = committed_versions(spark, path)
+    second = sorted(map(tuple, getattr(jobs, job)(spark, odd).collect()))
+    assert committed_versions(spark, path) == versions
+    assert first == second
