@@ -38,14 +38,23 @@ def start_fetch_monitor(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
+    late_rows_within: str | None = None,
 ) -> StreamingQuery:
-    """Start the monitor over the request-log files at ``source``."""
+    """Start the monitor over the request-log files at ``source``.
+
+    By default every window's state is kept, so a row counts however late it arrives.  With
+    ``late_rows_within`` (such as ``"2 hours"``) a watermark on request time lets Spark drop
+    the state of windows older than that; rows arriving later than it are then not counted.
+    """
     reader = spark.readStream.schema(schemas.FETCH_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    counts = window_counts(reader.parquet(source))
+    log = reader.parquet(source)
+    if late_rows_within:
+        log = log.withWatermark("requested_at", late_rows_within)
+    counts = window_counts(log)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch.sparkSession, batch, table_path, ["endpoint", "window_start"])

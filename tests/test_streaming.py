@@ -76,3 +76,14 @@ def test_fetch_monitor_counts_late_rows(spark, odd, scratch):
                                       max_files_per_trigger=1).awaitTermination()
     result = fetch_monitor.current_window_counts(spark, table)
     assert_same(result, duck(odd), statements()["streaming_fetch_monitor"])
+
+
+def test_fetch_monitor_with_a_watermark(spark, odd, scratch):
+    # One batch holds every row, so a watermark drops nothing and the counts stay exact.
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    staged = os.path.join(scratch, "staged")
+    _split(os.path.join(odd, "fetch_log.parquet"), staged, 1, seed=5)
+    fetch_monitor.start_fetch_monitor(spark, staged, table, checkpoint,
+                                      late_rows_within="3650 days").awaitTermination()
+    assert_same(fetch_monitor.current_window_counts(spark, table), duck(odd),
+                statements()["streaming_fetch_monitor"])
