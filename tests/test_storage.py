@@ -84,3 +84,13 @@ def test_rerunning_an_upsert_job_changes_nothing(spark, odd, job, table):
     second = sorted(map(tuple, getattr(jobs, job)(spark, odd).collect()))
     assert committed_versions(spark, path) == versions
     assert first == second
+
+
+def test_json_pages_infer_a_schema_when_asked(spark, scratch):
+    root = os.path.join(scratch, "pages")
+    os.makedirs(root)
+    with open(os.path.join(root, "p.json"), "w") as f:
+        f.write('{"data": [{"id": 7, "status": "Final"}], "meta": {"total_pages": 1}}\n')
+    df = files.json_page_scan(spark, root, None)
+    assert df.schema["data"].dataType.elementType["id"].dataType.simpleString() == "bigint"
+    assert df.first().data[0].status == "Final"
