@@ -470,3 +470,9 @@ def player_career_highs(spark: SparkSession, folder: str) -> DataFrame:
 def team_rest_days(spark: SparkSession, folder: str) -> DataFrame:
     """Home win share of final games by rest advantage, per season."""
     return plans_games.team_rest_days(read_table(spark, folder, "game_pages"))
+
+
+def elo_game_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Both teams' Elo ratings before every final game, with the home win expectancy."""
+    from courtside.plans import ratings
+    return ratings.elo_game_ratings(spark, read_table(spark, folder, "game_pages"))

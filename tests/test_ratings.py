@@ -39,3 +39,21 @@ def test_elo_matches_loop(spark, odd, chunk_rows):
     for t, r in got.items():
         assert math.isclose(r.rating, want_rating[t], rel_tol=1e-12, abs_tol=1e-9)
         assert r.games == want_games[t]
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 61])
+def test_pre_game_ratings_match_loop(spark, odd, chunk_rows):
+    rows = duck(odd).execute(FINALS).fetchall()
+    rating, want = {}, {}
+    for _, gid, h, v, hs, vs in rows:
+        rh, rv = rating.get(h, 1500.0), rating.get(v, 1500.0)
+        e = 1 / (1 + 10 ** ((rv - rh) / 400))
+        want[gid] = (rh, rv, e)
+        s = 1.0 if hs > vs else 0.0 if hs < vs else 0.5
+        rating[h], rating[v] = rh + 20 * (s - e), rv - 20 * (s - e)
+    got = {r.game_id: (r.home_rating, r.visitor_rating, r.home_win_expectancy)
+           for r in ratings.elo_game_ratings(spark, read_table(spark, odd, "game_pages"),
+                                             chunk_rows=chunk_rows).collect()}
+    assert set(got) == set(want)
+    for g, w in want.items():
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(got[g], w)), g
