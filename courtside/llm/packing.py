@@ -8,17 +8,19 @@ the counts are rounded down, and what remains is packed best-fit, longest first.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from courtside.llm.rows import map_rows
 from courtside.session import cut_lineage
@@ -30,7 +32,7 @@ STEPS = 64
 PATTERN_DOCS = 3
 
 #: Entries of a task's word cache; it is emptied when full.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 
 #: Words whose normal form is known to be their lower case: ASCII and precomposed Latin.
 PLAIN = regex.compile(r"[!-~À-įı-ſ]+")
@@ -49,30 +51,35 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
+        # Pieces come lower-cased and split, so their encoder only has to merge.
+        self.merger = Tokenizer.from_file(path)
+        self.merger.encode_special_tokens = True
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.encoder.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4")
+    @staticmethod
+    def ids(encoder: Tokenizer, text: str) -> np.ndarray:
+        return np.array(encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         """Encode new words: plain ones by their pieces, all new pieces in one call."""
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        if len(self.pieces) > CACHE_WORDS:
-            self.pieces.clear()
         split = {}
         for word in words:
-            text = word.decode()
-            if PLAIN.fullmatch(text):
+            if word.isalpha():  # ASCII letters only
+                split[word] = [word.decode().lower()]
+            elif PLAIN.fullmatch(text := word.decode()):
                 split[word] = PIECES.findall(text.lower())
             else:
-                self.words[word] = self.ids(text).tobytes()
-        new = list(dict.fromkeys(p for pieces in split.values() for p in pieces if p not in self.pieces))
-        ids = self.ids(" ".join(new))
+                self.words[word] = self.ids(self.encoder, text).tobytes()
+        new = list({p for pieces in split.values() for p in pieces if p not in self.pieces})
+        ids = self.ids(self.merger, " ".join(new))
         last = np.flatnonzero(self.ends[ids]) + 1
         if len(last) != len(new):
             raise ValueError("the tokenizer does not end every word with a word-end token")
@@ -84,14 +91,26 @@ class WordTokenizer:
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
+        if len(self.pieces) > CACHE_WORDS:
+            self.pieces.clear()
         words = text.encode().split()
-        known = self.words
-        new = [w for w in set(words) if w not in known]
-        if new:
+        if new := {w for w in words if w not in self.words}:
             self.learn(new)
-            if any(w not in known for w in words):  # the cache was emptied meanwhile
-                self.learn([w for w in set(words) if w not in known])
-        return b"".join([known[w] for w in words])
+        return b"".join([self.words[w] for w in words])
+
+
+def kept_encoder(path: str) -> WordTokenizer:
+    """The worker's encoder for a vocabulary, with the words that it knows from earlier tasks.
+
+    A Python worker outlives its tasks, but the code that is shipped to it by value does not, so
+    the encoder is kept in a module of its own.
+    """
+    held = sys.modules.setdefault("kept_encoders", ModuleType("kept_encoders")).__dict__
+    if path not in held:
+        held[path] = WordTokenizer(path)
+    return held[path]
 
 
 def tokenize(documents: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
@@ -101,7 +120,7 @@ def tokenize(documents: DataFrame, tokenizer: str, length: int, end_id: int) ->
     """
 
     def rows(given: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, task = WordTokenizer(tokenizer), TaskContext.get().partitionId()
+        encoder, task = kept_encoder(tokenizer), TaskContext.get().partitionId()
         places: Counter[int] = Counter()
         end = np.array([end_id], "<u4").tobytes()
         for doc_id, text in given:
