@@ -39,13 +39,13 @@ def team_label(name, team_id) -> Column:
 def minutes_seconds(minutes) -> Column:
     """Seconds played from the minutes text: ``M`` or ``M:SS``; anything else gives 0."""
     m = _c(minutes)
-    whole = F.regexp_extract(m, r"^([0-9]+)$", 1)
-    mm = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})$", 1)
-    ss = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})$", 2)
+    whole = F.regexp_extract(m, r"^([0-9]+)\z", 1)
+    mm = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})\z", 1)
+    ss = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})\z", 2)
     return (
-        F.when(m.rlike(r"^[0-9]+$"), F.try_multiply(whole.try_cast("bigint"), F.lit(60)))
+        F.when(m.rlike(r"^[0-9]+\z"), F.try_multiply(whole.try_cast("bigint"), F.lit(60)))
         .when(
-            m.rlike(r"^[0-9]+:[0-9]{2}$"),
+            m.rlike(r"^[0-9]+:[0-9]{2}\z"),
             F.try_add(F.try_multiply(mm.try_cast("bigint"), F.lit(60)), ss.try_cast("bigint")),
         )
         .otherwise(F.lit(0).cast("bigint"))
@@ -55,19 +55,19 @@ def minutes_seconds(minutes) -> Column:
 def minutes_unparsed(minutes) -> Column:
     """True when the minutes text is not empty and is neither ``M`` nor ``M:SS``."""
     m = _c(minutes)
-    return (m != "") & ~m.rlike(r"^[0-9]+$") & ~m.rlike(r"^[0-9]+:[0-9]{2}$")
+    return (m != "") & ~m.rlike(r"^[0-9]+\z") & ~m.rlike(r"^[0-9]+:[0-9]{2}\z")
 
 
 def clean_id_text(line) -> Column:
     """A key-list line without one leading byte-order mark and surrounding white space."""
     no_bom = F.regexp_replace(_c(line), "^\ufeff", "")
-    return F.regexp_replace(no_bom, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(no_bom, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def id_text_status(cleaned) -> Column:
     """'blank', 'ok' (1 to 19 ASCII digits, at most 2^63-1) or 'invalid'."""
     c = _c(cleaned)
-    digits = c.rlike("^[0-9]{1,19}$")
+    digits = c.rlike(r"^[0-9]{1,19}\z")
     fits = (F.length(c) < 19) | (c <= F.lit(MAX_BIGINT_TEXT))
     return F.when(c == "", "blank").when(digits & fits, "ok").otherwise("invalid")
 
@@ -91,9 +91,9 @@ def team_feed(season: int, team_id: int) -> str:
 
 
 # Query strings of per-game box-score feeds: seasons[]=S&game_ids[]=G.
-GAME_FEED_PATTERN = r"^seasons\[\]=[0-9]+&game_ids\[\]=[0-9]+$"
+GAME_FEED_PATTERN = r"^seasons\[\]=[0-9]+&game_ids\[\]=[0-9]+\z"
 # Query strings of per-team game feeds: seasons[]=S&team_ids[]=T.
-TEAM_FEED_PATTERN = r"^seasons\[\]=[0-9]+&team_ids\[\]=[0-9]+$"
+TEAM_FEED_PATTERN = r"^seasons\[\]=[0-9]+&team_ids\[\]=[0-9]+\z"
 
 
 def is_game_feed(feed) -> Column:

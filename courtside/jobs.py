@@ -86,7 +86,8 @@ def table_dir(spark: SparkSession, name: str, folder: str) -> str:
     import os
 
     from courtside.session import shared_dir
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    fs, path, _ = merge.filesystem(spark, folder)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "courtside", "tables", name, tag)
 
 
@@ -152,8 +153,7 @@ def game_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def game_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the stored history of game states (one row per game and run)."""
     history = plans_games.game_state_history(read_table(spark, folder, "game_pages"))
-    return merge.merge_by_key(spark, history, table_dir(spark, "game_state_history", folder),
-                              ["game_id", "valid_from"], unique=True)
+    return merge.merge_groups(spark, history, table_dir(spark, "game_state_history", folder), "game_id")
 
 
 def team_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,3 +476,38 @@ def elo_game_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Both teams' Elo ratings before every final game, with the home win expectancy."""
     from courtside.plans import ratings
     return ratings.elo_game_ratings(spark, read_table(spark, folder, "game_pages"))
+
+
+def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Shooting, turnover, rebounding and free-throw factors per team and season."""
+    from courtside.plans import factors
+    return factors.team_four_factors(read_table(spark, folder, "stat_pages"))
+
+
+def box_score_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Final games whose box scores are missing or incomplete, with the request for each."""
+    from courtside.plans import backlog
+    return backlog.box_score_backlog(*_pages(spark, folder))
+
+
+def key_list_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the selected games' ids to a key-list folder and collect the lines of the games
+    that the list names, read back from the files."""
+    game_pages, stat_pages = _pages(spark, folder)
+    path = new_output_dir(spark, "game_keys")
+    files.key_list_sink(plans_lists.game_id_list(game_pages), "game_id", path)
+    return plans_lists.lines_of_key_list(files.key_list_scan(spark, path), stat_pages)
+
+
+def report_from_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the valid pages as JSON files and run the flagship report from the files alone,
+    exported as CSV with a header.  Malformed JSON and pages without data fail the run."""
+    from courtside import schemas
+    from courtside.operators.records import valid_pages
+    pages = []
+    for name, table, ddl in zip(("game_pages", "stat_pages"), _pages(spark, folder),
+                                (schemas.GAME_PAGES_SCHEMA, schemas.STAT_PAGES_SCHEMA)):
+        path = new_output_dir(spark, f"page_files/{name}")
+        files.raw_page_sink(valid_pages(table), path)
+        pages.append(files.require_data(files.json_page_scan(spark, path, ddl)))
+    return _export(spark, reports.box_score_report(*pages), "report_from_page_files", folder, header=True)

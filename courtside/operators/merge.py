@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators.ordered import same_group
 from courtside.operators.records import latest
+from courtside.session import cut_lineage
 
 _VERSION_PREFIX = "v="
 
@@ -90,26 +92,36 @@ def merge_by_key(
         incoming = updates.dropDuplicates(keys)
     current = read_stored(spark, table_path)
     if current is None:
-        changes = incoming
-    else:
-        current = current.select(*cols)
-        differing = incoming.subtract(current)
-        if order:
-            cur_order = F.struct(*[F.col(o) for o in order])
-            stored = current.select(*keys, cur_order.alias("_stored_order"))
-            new_order = F.struct(*[F.col(o) for o in order])
-            changes = (differing.join(stored, keys, "left")
-                       .where(F.col("_stored_order").isNull() | (new_order >= F.col("_stored_order")))
-                       .select(*cols))
-        else:
-            changes = differing
-    if current is not None and changes.isEmpty():
+        return replace_table(spark, incoming, table_path)
+    # Written once: the check for changes and the merge both read it.
+    new = cut_lineage(spark, incoming, "merge_updates").select(F.struct(*cols).alias("new"))
+    old = current.select(F.struct(*cols).alias("old"))
+    same = same_group([F.col(f"old.{k}") for k in keys], [F.col(f"new.{k}") for k in keys])
+    newer = F.col("new").isNotNull()
+    if order:
+        places = [F.struct(*[F.col(f"{side}.{o}") for o in order]) for side in ("new", "old")]
+        newer &= F.col("old").isNull() | (places[0] >= places[1])
+    both = old.join(new, same, "full_outer")
+    if both.where(newer & ~F.col("old").eqNullSafe(F.col("new"))).isEmpty():
         return current
-    merged = changes if current is None else current.join(changes.select(*keys), keys, "left_anti") \
-        .unionByName(changes)
-    target = version_path(table_path, _next_version(spark, table_path))
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    merged = both.select(F.when(newer, F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
+    return replace_table(spark, merged, table_path)
+
+
+def merge_groups(spark: SparkSession, updates: DataFrame, table_path: str, group: str) -> DataFrame:
+    """Replace all stored rows of every ``group`` that ``updates`` has rows of, and return the
+    table.  Nothing is written when no row changes."""
+    current = read_stored(spark, table_path)
+    if current is None:
+        return replace_table(spark, updates, table_path)
+    new = cut_lineage(spark, updates, "merge_updates")
+    current = current.select(*new.columns)
+    groups = new.select(F.col(group).alias("_group")).distinct()
+    same = F.col(group).eqNullSafe(F.col("_group"))
+    replaced = current.join(groups, same, "left_semi")
+    if new.exceptAll(replaced).isEmpty() and replaced.exceptAll(new).isEmpty():
+        return current
+    return replace_table(spark, current.join(groups, same, "left_anti").unionByName(new), table_path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:

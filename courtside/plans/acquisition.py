@@ -89,7 +89,8 @@ def season_report_for_teams(spark: SparkSession, team_names: DataFrame, season:
     Names resolve exactly against the unfiltered game feed in ``directory_pages``; the
     season feeds of those teams are fetched and landed; every game id they list is fetched
     from the box-score endpoint once; the report joins the two landings and is written as CSV
-    to ``report_path``, which must not exist.  Returns the report.
+    to ``report_path``, which must not exist.  Returns the report.  If any request gave up,
+    the run fails, names the pages and writes no report.
     """
     from courtside.plans.reports import box_score_report
     from courtside.sources.files import csv_sink
@@ -97,17 +98,17 @@ def season_report_for_teams(spark: SparkSession, team_names: DataFrame, season:
     ids = first_team_ids(directory_pages).withColumnRenamed("full_name", "team_name")
     teams = team_names.select("team_name").distinct().join(ids, "team_name") \
         .select(F.lit(season).cast("bigint").alias("season"), "team_id")
-    games, _ = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
-                                 schemas.GAME_BODY_SCHEMA, crawl_id, "season_report_for_teams/games",
-                                 **options)
-    # Only the listed names' ids (a handful, bounded by the names asked for) reach the driver.
-    team_ids = sorted(r.team_id for r in teams.collect())
+    games, log = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
+                                   schemas.GAME_BODY_SCHEMA, crawl_id, "season_report_for_teams/games",
+                                   **options)
+    fetch.require_all_pages(log)
     listed = games.where(F.col("data").isNotNull()).select(F.explode("data.id").alias("game_id")) \
         .distinct().select("game_id", F.lit(season).cast("bigint").alias("season"))
-    stats, _ = fetch.crawl_feeds(spark, fetch.game_box_score_feeds(listed), transport,
-                                 schemas.STAT_BODY_SCHEMA, crawl_id, "season_report_for_teams/stats",
-                                 **options)
-    report = box_score_report(games, stats, season, team_ids)
+    stats, log = fetch.crawl_feeds(spark, fetch.game_box_score_feeds(listed), transport,
+                                   schemas.STAT_BODY_SCHEMA, crawl_id, "season_report_for_teams/stats",
+                                   **options)
+    fetch.require_all_pages(log)
+    report = box_score_report(games, stats, season, team_ids=None)
     csv_sink(report, report_path, header=True)
     return report
 
@@ -125,10 +126,10 @@ def resume_crawl(spark: SparkSession, missing: DataFrame, transport: Callable,
     out = {}
     for table, (endpoint, body_schema) in endpoints.items():
         owed = missing.where(F.col("table_name") == table)
-        requests = owed.select(F.lit(endpoint).alias("endpoint"), "feed", "page", "crawl_id")
-        responses = fetch.fetch_and_store(spark, requests.drop("crawl_id"), transport,
+        # Several crawls may owe the same page: it is requested once and lands for each.
+        requests = owed.select(F.lit(endpoint).alias("endpoint"), "feed", "page").distinct()
+        responses = fetch.fetch_and_store(spark, requests, transport,
                                           f"resume/{table}", **options)
-        # Each owed page belongs to one crawl; carry its id over to the landed row.
         crawl_of = owed.select("feed", "page", "crawl_id").distinct()
         landed = fetch.land_responses(responses, body_schema, 0).drop("crawl_id") \
             .join(crawl_of, ["feed", "page"]).select("crawl_id", "feed", "page", "fetched_at", "data", "meta")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import minutes_seconds, minutes_unparsed
 from courtside.operators.current import current_games, current_lines, final_games, line_records
-from courtside.operators.ordered import HOT_KEY_ROWS, global_order, split_hot_keys, with_neighbour
+from courtside.operators.ordered import HOT_KEY_ROWS, global_order, same_group, split_hot_keys, with_neighbour
 from courtside.session import cut_lineage
 
 CURRENT_LINE_COLUMNS = (
@@ -249,8 +249,10 @@ def _streaks(lines: DataFrame, points: int, long_run: int, method: str, hot_rows
     per_group = runs.groupBy(*group).agg(
         F.max("len").alias("longest_streak"),
         F.count(F.when(F.col("len") >= long_run, 1)).alias("streaks"))
-    return lines.select(*group).distinct().join(per_group, group, "left").select(
-        *group,
+    every, found = lines.select(*group).distinct().alias("every"), per_group.alias("found")
+    same = same_group([F.col(f"every.{c}") for c in group], [F.col(f"found.{c}") for c in group])
+    return every.join(found, same, "left").select(
+        *[F.col(f"every.{c}") for c in group],
         F.coalesce(F.col("longest_streak"), F.lit(0)).cast("int").alias("longest_streak"),
         F.coalesce(F.col("streaks"), F.lit(0)).cast("int").alias("streaks"))
 

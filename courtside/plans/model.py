@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.current import current_games, final_games
-from courtside.operators.ordered import HOT_KEY_ROWS, global_order, group_starts, split_hot_keys, sums_before
+from courtside.operators.ordered import (
+    HOT_KEY_ROWS, global_order, group_starts, same_group, split_hot_keys, sums_before)
 from courtside.session import cut_lineage
 
 FORM_GAMES = 10
@@ -84,13 +85,13 @@ def _form(sides: DataFrame, form_games: int, method: str, hot_rows: int) -> Data
                             F.col("margin").alias("_margin"))
     recent = career.join(members, (career["_g"] == members["_t"]) & career["team_id"].eqNullSafe(members["_team"])) \
         .groupBy("game_id", "side").agg(F.avg("_won").alias("win_share"), F.avg("_margin").alias("margin"))
-    history = career.join(starts, "team_id").select(
+    history = _with_start(career, starts, ["team_id"]).select(
         "game_id", "side", "team_id", (F.col("_g") - F.col("_start")).cast("double").alias("history"))
     # Season order: season-to-date win share from prefix sums of wins.
     by_season = sums_before(global_order(base, ["team_id", "season", "game_date", "game_id", "side"]), ["won"])
     s_starts = group_starts(by_season, ["team_id", "season"], ["won_before"])
     earlier = F.col("_g") - F.col("_start")
-    season_share = by_season.join(s_starts, ["team_id", "season"]).select(
+    season_share = _with_start(by_season, s_starts, ["team_id", "season"]).select(
         "game_id", "side",
         F.when(earlier > 0, (F.col("won_before") - F.col("_start_won_before")) / earlier)
         .alias("season_win_share"))
@@ -98,6 +99,12 @@ def _form(sides: DataFrame, form_games: int, method: str, hot_rows: int) -> Data
         .select("game_id", "side", "team_id", "win_share", "margin", "season_win_share", "history")
 
 
+def _with_start(rows: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+    """``rows`` with the start columns of their group; null keys form groups too."""
+    starts = starts.withColumnsRenamed({c: f"_of_{c}" for c in group})
+    return rows.join(starts, same_group([F.col(c) for c in group], [F.col(f"_of_{c}") for c in group]))
+
+
 def game_features(game_pages: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
     """One row per decided final game: both sides' form and the label ``home_won``."""
     games = final_games(current_games(game_pages, [
@@ -140,5 +147,7 @@ def train_home_win_model(features: DataFrame, test_season: int | None = None):
 
 def home_win_model(game_pages: DataFrame) -> DataFrame:
     """Held-out predictions of the latest season from a model trained on earlier ones."""
-    _, scored = train_home_win_model(game_features(game_pages))
+    # Fitting reads the features many times: compute them once.
+    features = cut_lineage(game_pages.sparkSession, game_features(game_pages), "game_features")
+    _, scored = train_home_win_model(features)
     return scored

@@ -49,7 +49,7 @@ def apply_games(ratings: pd.DataFrame, games: pd.DataFrame, start: float = START
     """Ratings after playing ``games`` (sorted by date, then id) from ``ratings``."""
     rating = dict(zip(ratings["team_id"], ratings["rating"]))
     played = dict(zip(ratings["team_id"], ratings["games"]))
-    games = games.sort_values(["game_date", "game_id"])
+    games = games.sort_values(["game_date", "game_id"], na_position="first")
     for h, v, s in zip(games["home_team_id"], games["visitor_team_id"], games["s"]):
         rh, rv = rating.get(h, start), rating.get(v, start)
         e = 1.0 / (1.0 + math.pow(10.0, (rv - rh) / 400.0))
@@ -101,7 +101,7 @@ def _rate_games(ratings: pd.DataFrame, games: pd.DataFrame, start: float, k: flo
     rating = dict(zip(ratings["team_id"], ratings["rating"]))
     played = dict(zip(ratings["team_id"], ratings["games"]))
     rows = []
-    games = games.sort_values(["game_date", "game_id"])
+    games = games.sort_values(["game_date", "game_id"], na_position="first")
     for g, h, v, s in zip(games["game_id"], games["home_team_id"], games["visitor_team_id"], games["s"]):
         rh, rv = rating.get(h, start), rating.get(v, start)
         e = 1.0 / (1.0 + math.pow(10.0, (rv - rh) / 400.0))

@@ -72,7 +72,7 @@ def box_score_report(
     game_pages: DataFrame,
     stat_pages: DataFrame,
     season: int = REPORT_SEASON,
-    team_ids: Sequence[int] = REPORT_TEAM_IDS,
+    team_ids: Sequence[int] | None = REPORT_TEAM_IDS,
     dedupe_games: bool = False,
 ) -> DataFrame:
     """Each selected game occurrence joined on game id to its lines.

@@ -178,6 +178,22 @@ def crawl_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body
     return land_responses(responses, body_schema, crawl_id), request_log(responses, crawl_id)
 
 
+def pages_given_up(log: DataFrame) -> DataFrame:
+    """Requests whose last attempt timed out or met a busy or failing server."""
+    last = log.groupBy("endpoint", "feed", "page").agg(
+        F.max_by("http_status", "attempt").alias("http_status"))
+    status = F.col("http_status")
+    return last.where(status.isNull() | (status == 429) | (status >= 500))
+
+
+def require_all_pages(log: DataFrame) -> None:
+    """Fail, naming the first few, if any page of a crawl was given up."""
+    missing = pages_given_up(log).orderBy("endpoint", "feed", "page").limit(10).collect()
+    if missing:
+        names = ", ".join(f"{r.endpoint}?{r.feed} page {r.page}" for r in missing)
+        raise RuntimeError(f"pages could not be fetched: {names}")
+
+
 def all_games_feed(spark: SparkSession) -> DataFrame:
     """The unfiltered games feed as a one-row feed table."""
     return spark.createDataFrame([("games", "")], "endpoint STRING, feed STRING")
@@ -192,13 +208,17 @@ def team_season_feeds(teams: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def game_feed_query() -> F.Column:
+    """Query string of one game's box scores from ``game_id`` and ``season``; without a known
+    season it names the game alone."""
+    g = F.concat(F.lit("game_ids[]="), F.col("game_id").cast("string"))
+    return F.coalesce(F.concat(F.lit("seasons[]="), F.col("season").cast("string"), F.lit("&"), g), g)
+
+
 def game_box_score_feeds(games: DataFrame) -> DataFrame:
     """Per-game feeds of the box-score endpoint from (game_id, season) rows, one per
     distinct game; the season is left out of the query when unknown."""
-    g = F.col("game_id").cast("string")
-    feed = F.when(F.col("season").isNull(), F.concat(F.lit("game_ids[]="), g)).otherwise(
-        F.concat(F.lit("seasons[]="), F.col("season").cast("string"), F.lit("&game_ids[]="), g))
-    return games.select(F.lit("stats").alias("endpoint"), feed.alias("feed")).distinct()
+    return games.select(F.lit("stats").alias("endpoint"), game_feed_query().alias("feed")).distinct()
 
 
 def landed_schema(endpoint: str) -> str:

@@ -24,6 +24,12 @@ def json_page_scan(spark: SparkSession, path: str, schema: StructType | None,
     return reader.json(path)
 
 
+def require_data(pages: DataFrame) -> DataFrame:
+    """``pages`` unchanged, but reading a page without ``data`` fails the job."""
+    message = F.lit("a page file holds a page without data")
+    return pages.withColumn("data", F.coalesce("data", F.raise_error(message).cast(pages.schema["data"].dataType)))
+
+
 def key_list_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of key-list text files, as the string column ``value``."""
     return spark.read.text(path)
@@ -51,5 +57,6 @@ def json_lines_sink(df: DataFrame, column: str, path: str, mode: str = "error")
 
 def raw_page_sink(pages: DataFrame, path: str, mode: str = "error") -> None:
     """Land page rows as compact JSON lines (crawl, feed, page and fetch time as fields, so
-    many pages share a file).  By default the folder must not exist."""
-    pages.write.mode(mode).json(path)
+    many pages share a file).  Fetch times keep their microseconds.  By default the folder must
+    not exist."""
+    pages.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
