@@ -167,7 +167,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     def sort_buckets(given: Iterator[tuple]) -> Iterator[tuple]:
         held: list[tuple] = []
         for row in given:
-            if len(held) >= BUCKET_STRINGS // 4 and row[0] != held[-1][0]:
+            if len(held) > BUCKET_STRINGS // 4 and row[0] != held[-1][0]:
                 yield from windows_seen_before(held)
                 held = []
             held.append(row)
