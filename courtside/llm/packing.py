@@ -32,7 +32,7 @@ STEPS = 64
 PATTERN_DOCS = 3
 
 #: Entries of a task's word cache; it is emptied when full.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
 
 #: Words whose normal form is known to be their lower case: ASCII and precomposed Latin.
 PLAIN = regex.compile(r"[!-~À-įı-ſ]+")

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 #: Rows of one output batch.
 BATCH_ROWS = 2000
 
+#: Rows of one input batch, at most.  Texts are long, and a batch is held by the JVM and by Python.
+INPUT_ROWS = 500
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def map_rows(
     df: DataFrame,
@@ -23,8 +27,12 @@ def map_rows(
     """Run ``rows`` over each partition: it turns an iterator of row tuples into another one.
 
     Rows stream through Arrow batches in the partition's order, so a task holds one batch of
-    input and one of output.  Binary columns arrive as ``bytes``, nulls as ``None``.
+    input and one of output.  Binary columns arrive as ``bytes``, nulls as ``None``.  Spark takes
+    the size of input batches from the session, so a larger setting there is lowered.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(ARROW_ROWS)) <= INPUT_ROWS:
+        conf.set(ARROW_ROWS, INPUT_ROWS)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,6 +52,7 @@ def map_rows(
                 held = []
         if held:
             yield batch(held)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
