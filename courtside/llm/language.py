@@ -110,9 +110,14 @@ def fit_centroids(
     frequencies, total = document_frequencies(labelled.select("text"))
     model = Centroids(np.log((1 + total) / (1 + frequencies)) + 1, np.zeros((0, DIMENSIONS)))
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Of large languages only hashes low enough for four times the wanted documents are ranked,
+    # so no task ranks more than that.
+    ids = labelled.select("doc_id", "lang", F.expr("pmod(xxhash64(doc_id), 1L << 40)").alias("hash"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("size"))
+    by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang")
+        ids.join(sizes, "lang")
+        .filter(F.col("hash") * F.col("size").cast("double") <= float(1 << 40) * 4 * docs_per_language)
         .withColumn("place", F.row_number().over(by_hash))
         .filter(F.col("place") <= docs_per_language)
         .select("doc_id")
