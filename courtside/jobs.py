@@ -484,6 +484,12 @@ def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
     return factors.team_four_factors(read_table(spark, folder, "stat_pages"))
 
 
+def team_schedule_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's rating per season, from its margins and the opponents it met."""
+    from courtside.plans import schedule
+    return schedule.team_schedule_ratings(read_table(spark, folder, "game_pages"))
+
+
 def box_score_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Final games whose box scores are missing or incomplete, with the request for each."""
     from courtside.plans import backlog

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
+from courtside.functions.columns import feed_value
 from courtside.operators.current import current_games
+from courtside.operators.shape import split_key_list
 from courtside.plans.lists import first_team_ids, listed_ids
 from courtside.sources import fetch
 
@@ -55,6 +57,27 @@ def land_team_feeds(spark: SparkSession, watchlists: DataFrame, game_pages: Data
     return landed, log
 
 
+def land_team_id_list(spark: SparkSession, team_ids: str, season: int, transport: Callable,
+                      crawl_id: int, pages_path: str | None = None, log_path: str | None = None,
+                      **options) -> DataFrame:
+    """Fetch one season's games of every team in a comma-separated id list and land them.
+
+    Returns one row per landed page with games: ``team_id, feed, page, total_count`` and the
+    page's ``game_ids`` in order.  An entry that is no number fails the run, as does any page
+    that can't be fetched; nothing is landed then.
+    """
+    given = spark.createDataFrame([(season, team_ids)], "season BIGINT, ids STRING")
+    teams = split_key_list(given, "ids", "team_id").withColumn("team_id", F.col("team_id").cast("bigint"))
+    landed, log = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
+                                    schemas.GAME_BODY_SCHEMA, crawl_id, "team_id_list_landing",
+                                    **options)
+    fetch.require_all_pages(log, refused=True)
+    _append(landed, log, pages_path, log_path)
+    return landed.where(F.size("data") > 0).select(
+        feed_value("feed", "team_ids[]").alias("team_id"), "feed", "page",
+        F.col("meta.total_count").alias("total_count"), F.col("data.id").alias("game_ids"))
+
+
 def listed_game_feeds(id_lists: DataFrame, game_pages: DataFrame) -> DataFrame:
     """Box-score feeds of every distinct listed game, with the game's season when a landed
     game page knows it."""

@@ -178,17 +178,19 @@ def crawl_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body
     return land_responses(responses, body_schema, crawl_id), request_log(responses, crawl_id)
 
 
-def pages_given_up(log: DataFrame) -> DataFrame:
-    """Requests whose last attempt timed out or met a busy or failing server."""
+def pages_given_up(log: DataFrame, refused: bool = False) -> DataFrame:
+    """Requests whose last attempt timed out or met a busy or failing server; with
+    ``refused`` also those that got any other answer than a page."""
     last = log.groupBy("endpoint", "feed", "page").agg(
         F.max_by("http_status", "attempt").alias("http_status"))
     status = F.col("http_status")
-    return last.where(status.isNull() | (status == 429) | (status >= 500))
+    failed = (status != 200) if refused else (status == 429) | (status >= 500)
+    return last.where(status.isNull() | failed)
 
 
-def require_all_pages(log: DataFrame) -> None:
-    """Fail, naming the first few, if any page of a crawl was given up."""
-    missing = pages_given_up(log).orderBy("endpoint", "feed", "page").limit(10).collect()
+def require_all_pages(log: DataFrame, refused: bool = False) -> None:
+    """Fail, naming the first few, if any page of a crawl was given up (or ``refused``)."""
+    missing = pages_given_up(log, refused).orderBy("endpoint", "feed", "page").limit(10).collect()
     if missing:
         names = ", ".join(f"{r.endpoint}?{r.feed} page {r.page}" for r in missing)
         raise RuntimeError(f"pages could not be fetched: {names}")

@@ -3,6 +3,7 @@
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from courtside import schemas
@@ -146,3 +147,34 @@ def test_http_transport_reads_a_mirror(spark, scratch):
                                     schemas.GAME_BODY_SCHEMA, 9, "t_mirror", backoff=0.0)
     assert sorted(x.id for r in landed.collect() for x in r.data) == [10, 11, 20]
     assert {r.http_status for r in log.collect()} == {200}
+
+
+class TeamGames:
+    """Made-up API for the test: team 7 has two pages of games, team 8 none, team 9 is refused."""
+
+    def __call__(self, endpoint, query):
+        if query.startswith("seasons[]=2021&team_ids[]=7&"):
+            page = int(query[-1])
+            return 200, _page([{"id": page * 10 + i, "season": 2021} for i in range(2)], page, 2, 4)
+        return (200, _page([], 1, 2, 0)) if "team_ids[]=8&" in query else (404, "no such team")
+
+
+def test_team_id_list_lands_every_page(spark, scratch):
+    import os
+
+    from courtside.plans import acquisition
+    pages = os.path.join(scratch, "pages")
+    got = acquisition.land_team_id_list(spark, "7, 8,,7", 2021, TeamGames(), 4, pages, backoff=0.0)
+    feed = "seasons[]=2021&team_ids[]=7"
+    assert sorted(tuple(r) for r in got.collect()) == [(7, feed, 1, 4, [10, 11]), (7, feed, 2, 4, [20, 21])]
+    assert spark.read.parquet(pages).where("crawl_id = 4 and data is not null and meta is not null").count() == 3
+
+
+def test_team_id_list_fails_without_landing(spark, scratch):
+    import os
+
+    from courtside.plans import acquisition
+    pages = os.path.join(scratch, "pages")
+    with pytest.raises(RuntimeError, match="team_ids\\[\\]=9 page 1"):
+        acquisition.land_team_id_list(spark, "7,9", 2021, TeamGames(), 4, pages, backoff=0.0)
+    assert not os.path.exists(pages)
