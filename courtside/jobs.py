@@ -8,6 +8,7 @@ session's shared folder.  It returns the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.operators import flatten, merge
 from courtside.plans import games as plans_games
@@ -73,6 +74,22 @@ def steals_per_game(spark: SparkSession, folder: str) -> DataFrame:
     return reports.steals_per_game(*_pages(spark, folder))
 
 
+def report_store_refresh(spark: SparkSession, folder: str, since: str = "2024-06-01") -> DataFrame:
+    """What the landings since a day (UTC) changed in the player report of all seasons.
+
+    Stores the report of the earlier landings, applies the later ones to it and returns the
+    stored report with each row's ``change``.  Every call keeps a store of its own;
+    ``report_store.refresh_report`` maintains a lasting one.
+    """
+    from courtside.plans import report_store
+    store = new_output_dir(spark, "report_store")
+    games, lines = _pages(spark, folder)
+    earlier = F.col("fetched_at") < F.lit(f"{since} 00:00:00Z").cast("timestamp")
+    before = report_store.refresh_report(spark, games.where(earlier), lines.where(earlier), store)
+    after = report_store.refresh_report(spark, games.where(~earlier), lines.where(~earlier), store)
+    return report_store.report_changes(before, after)
+
+
 # ---- stored tables -------------------------------------------------------------------------
 
 def table_dir(spark: SparkSession, name: str, folder: str) -> str:

@@ -124,6 +124,19 @@ def merge_groups(spark: SparkSession, updates: DataFrame, table_path: str, group
     return replace_table(spark, current.join(groups, same, "left_anti").unionByName(new), table_path)
 
 
+def replace_if_changed(spark: SparkSession, df: DataFrame, table_path: str, key: str) -> DataFrame:
+    """Make ``df``, one row per ``key``, the stored table, unless it already is; return it."""
+    current = read_stored(spark, table_path)
+    if current is None:
+        return replace_table(spark, df, table_path)
+    df = cut_lineage(spark, df, "merge_updates")
+    new, old = (t.select(F.struct(*df.columns).alias(side)) for t, side in ((df, "new"), (current, "old")))
+    both = new.join(old, same_group([F.col(f"new.{key}")], [F.col(f"old.{key}")]), "full_outer")
+    if both.where(~F.col("new").eqNullSafe(F.col("old"))).isEmpty():
+        return current
+    return replace_table(spark, df, table_path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
     """Write ``df`` as the next version of the stored table and return it."""
     target = version_path(table_path, _next_version(spark, table_path))

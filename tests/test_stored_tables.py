@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from courtside import jobs
 from courtside.functions.columns import clean_id_text, id_text_status, minutes_seconds
 from courtside.operators.merge import committed_versions, merge_by_key, merge_groups
-from courtside.plans import lines, statement
+from courtside.plans import lines, report_store, statement
 from courtside.sources import fetch, files
+from courtside.sources.landed import read_table
 from tests.oracle import assert_same, duck
 
 
@@ -76,3 +77,12 @@ def test_a_page_that_was_given_up_fails_the_run(spark):
     with pytest.raises(RuntimeError, match=r"games\?g page 1$"):
         fetch.require_all_pages(log)
     fetch.require_all_pages(log.where(F.col("feed") != "g"))
+
+
+def test_applying_landings_again_leaves_the_stored_report(spark, odd, scratch):
+    pages = [read_table(spark, odd, name) for name in ("game_pages", "stat_pages")]
+    store = f"{scratch}/report_store"
+    first = report_store.refresh_report(spark, *pages, store)
+    again = report_store.refresh_report(spark, *pages, store)
+    assert committed_versions(spark, f"{store}/report") == [1]
+    assert {r.change for r in report_store.report_changes(first, again).collect()} == {"same"}
