@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +27,6 @@ CENTROIDS = 4
 #: training texts of its length or more have.
 REJECT_SHARE = 0.5
 
-LETTER = re.compile(r"[^\W\d_]")
-
 #: Bytes of ASCII characters that are no letters count as one separator.
 FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -56,7 +53,7 @@ class Centroids:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, cosine to its nearest centroid, whether that is too far away)."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         cosines = self.vectors @ self.vector(text)
         best = int(cosines.argmax())
