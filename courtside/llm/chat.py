@@ -2,8 +2,9 @@
 
 A log row is an event of one message: ``message`` starts it with a text, ``delta`` appends a
 streamed piece, ``edit`` replaces the text so far and ``regenerate`` clears it for the deltas
-that follow.  Events are partitioned by conversation and sorted by turn and sequence, so one
-pass folds them with a single message in memory, however long a conversation is.
+that follow.  Events are partitioned by ranges of conversation and turn and sorted by sequence,
+so one pass folds them with a single message in memory, and a conversation that holds a large
+share of all events is dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ from courtside.llm.rows import map_rows
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 #: Rendered characters after which a conversation goes on in its next part.
-PART_CHARS = 1_000_000
+PART_CHARS = 100_000
 
 TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 FORMATTED = (
-    "conv_id bigint, part int, formatted string, "
+    "conv_id bigint, part bigint, formatted string, "
     "loss array<struct<start: int, end: int>>"
 )
 
@@ -68,13 +70,15 @@ def fold(events: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def render(messages: Iterator[tuple], part_chars: int) -> Iterator[tuple]:
-    """Messages to parts of whole turns, with the character spans that training learns from."""
-    conv_id, part, size, pieces, loss = None, 0, 0, [], []
+    """Messages to parts of whole turns, with the character spans that training learns from.
+
+    Parts are numbered on from the task's place among the ranges.
+    """
+    conv_id, part, size, pieces, loss = None, TaskContext.get().partitionId() << 32, 0, [], []
     for message_conv, role, text in messages:
         if pieces and (message_conv != conv_id or size >= part_chars):
             yield conv_id, part, "".join(pieces), loss
-            part = part + 1 if message_conv == conv_id else 0
-            size, pieces, loss = 0, [], []
+            part, size, pieces, loss = part + 1, 0, [], []
         conv_id = message_conv
         head, body = f"{START}{escape_role(role)}\n", escape(text)
         if role == "assistant":
@@ -90,16 +94,15 @@ def format_conversations(events: DataFrame, part_chars: int = PART_CHARS) -> Dat
     """Render the final state of every conversation of an event log.
 
     Takes ``conv_id, turn, seq, kind, role, text`` and returns ``conv_id, part, formatted,
-    loss``: a conversation is the concatenation of its parts, nearly always one, and ``loss``
-    has the spans of the assistant's texts within the part.  The parts of a conversation
-    follow each other in one partition.
+    loss``: a conversation is the concatenation of its parts in the order of ``part``, nearly
+    always one, and ``loss`` has the spans of the assistant's texts within the part.
 
     A null role or text is empty, a null kind is ``message``.  Null turns come first.  Events
     with equal turn and sequence go by role and text, and a repeated ``message`` row is a turn
     of its own.  Rows without ``conv_id`` form one conversation.  No events give no rows.
     """
     return map_rows(
-        events.repartition("conv_id")
+        events.repartitionByRange("conv_id", "turn")
         .sortWithinPartitions("conv_id", "turn", "seq", "role", "text")
         .select(
             "conv_id",
@@ -121,8 +124,8 @@ def digest(parts: Iterator[tuple]) -> Iterator[tuple]:
         return conv_id, turns, said.hexdigest(), learned, mask.hexdigest(), chars
 
     conv_id, turns = None, 0
-    for part_conv, part, formatted, loss in parts:
-        if part == 0:
+    for part_conv, _, formatted, loss in parts:
+        if not turns or part_conv != conv_id:
             if turns:
                 yield row()
             conv_id, turns, learned, chars = part_conv, 0, 0, 0
@@ -144,13 +147,14 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` over role, line feed, text, line feed of
     each turn, ``loss_chars`` and ``loss_sha256`` of the text under the loss mask, and
-    ``formatted_chars``.
+    ``formatted_chars``.  A hash needs its text in order, so one task reads all parts of a
+    conversation, a few at a time.
     """
     events = conversations.select(
         "conv_id", "turn", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text"
     )
     return map_rows(
-        format_conversations(events),
+        format_conversations(events).repartition("conv_id").sortWithinPartitions("conv_id", "part"),
         digest,
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
         "loss_sha256 string, formatted_chars bigint",
