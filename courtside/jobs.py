@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import flatten, merge
+from courtside.operators.records import LANDING_ORDER
 from courtside.plans import games as plans_games
 from courtside.plans import landing as plans_landing
 from courtside.plans import lines as plans_lines
@@ -175,9 +176,9 @@ def game_state_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest attributes of every team into the stored team table."""
-    teams = plans_games.team_dimension(read_table(spark, folder, "game_pages"))
-    return merge.merge_by_key(spark, teams, table_dir(spark, "team_dimension", folder), "team_id",
-                              unique=True)
+    teams = plans_games.team_dimension(read_table(spark, folder, "game_pages"), landing=LANDING_ORDER)
+    return merge.merge_by_key(spark, teams, table_dir(spark, "teams_by_landing", folder), "team_id",
+                              order=LANDING_ORDER, unique=True).drop(*LANDING_ORDER)
 
 
 def team_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,9 +207,9 @@ def current_stat_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest attributes of every player into the stored player table."""
-    players = plans_lines.player_dimension(read_table(spark, folder, "stat_pages"))
-    return merge.merge_by_key(spark, players, table_dir(spark, "player_dimension", folder),
-                              "player_id", unique=True)
+    players = plans_lines.player_dimension(read_table(spark, folder, "stat_pages"), landing=LANDING_ORDER)
+    return merge.merge_by_key(spark, players, table_dir(spark, "players_by_landing", folder), "player_id",
+                              order=LANDING_ORDER, unique=True).drop(*LANDING_ORDER)
 
 
 def stat_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,10 +453,10 @@ def streaming_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the request log into the stored ten-minute window counts, then return them."""
     from courtside.sources.landed import stream_location, table_path
     from courtside.streaming import fetch_monitor
-    table = table_dir(spark, "fetch_monitor", folder)
+    table = table_dir(spark, "fetch_windows", folder)
     source, glob = stream_location(spark, table_path(folder, "fetch_log"))
     query = fetch_monitor.start_fetch_monitor(
-        spark, source, table, table_dir(spark, "fetch_monitor_checkpoint", folder), file_glob=glob)
+        spark, source, table, table_dir(spark, "fetch_windows_checkpoint", folder), file_glob=glob)
     query.awaitTermination()
     return fetch_monitor.current_window_counts(spark, table)
 

@@ -241,10 +241,10 @@ def _state_history(obs: DataFrame, state, method: str, hot_rows: int) -> DataFra
                        F.col("next_fetched_at").alias("valid_to"))
 
 
-def team_dimension(game_pages: DataFrame) -> DataFrame:
+def team_dimension(game_pages: DataFrame, landing: Sequence[str] = ()) -> DataFrame:
     """One row per team id seen as a side of a game record, with its latest attributes (the
     side in the latest landing, last position in the page, visitor before home) and the
-    number of distinct games it played."""
+    number of distinct games it played.  ``landing`` adds those columns of the latest landing."""
     team_cols = ("abbreviation", "city", "conference", "division", "full_name", "name")
     fields = {"game_id": "id"}
     for side in ("home", "visitor"):
@@ -260,10 +260,10 @@ def team_dimension(game_pages: DataFrame) -> DataFrame:
                         F.inline(F.array(side("home", 0), side("visitor", 1))))
     order = F.struct("fetched_at", "crawl_id", "feed", "page", "pos", "side_rank")
     attrs = sides.groupBy("team_id").agg(
-        F.max_by(F.struct(*team_cols), order).alias("_a"))
+        F.max_by(F.struct(*team_cols, *landing), order).alias("_a"))
     games = sides.select("team_id", "game_id").distinct().groupBy("team_id").agg(
         F.count(F.lit(1)).alias("games"))
-    return attrs.join(games, "team_id").select("team_id", "_a.*", "games")
+    return attrs.join(games, "team_id").select("team_id", *[f"_a.{c}" for c in team_cols], "games", *[f"_a.{c}" for c in landing])
 
 
 def team_name_collisions(game_pages: DataFrame) -> DataFrame:

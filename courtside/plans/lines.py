@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +28,16 @@ def current_stat_lines_table(stat_pages: DataFrame) -> DataFrame:
     return current_lines(stat_pages, list(CURRENT_LINE_COLUMNS), landing=("fetched_at",))
 
 
-def player_dimension(stat_pages: DataFrame) -> DataFrame:
+def player_dimension(stat_pages: DataFrame, landing: Sequence[str] = ()) -> DataFrame:
     """One row per player id with the attributes of its latest line (latest landing, then
-    greatest stat id), height in inches, and the number of distinct lines."""
+    greatest stat id), height in inches, and the number of distinct lines.  ``landing`` adds
+    those columns of the latest landing."""
     attrs = ["first_name", "last_name", "position", "height_feet", "height_inches",
              "weight_pounds", "player_team_id"]
     recs = line_records(stat_pages, ["player_id", *attrs])
     order = F.struct("fetched_at", "crawl_id", "feed", "page", "stat_id")
     per_player = recs.groupBy("player_id").agg(
-        F.max_by(F.struct(*attrs), order).alias("_a"),
+        F.max_by(F.struct(*attrs, *landing), order).alias("_a"),
         F.count_distinct("stat_id").alias("lines"),
     )
     return per_player.select(
@@ -43,6 +46,7 @@ def player_dimension(stat_pages: DataFrame) -> DataFrame:
         "_a.weight_pounds",
         F.col("_a.player_team_id").alias("team_id"),
         "lines",
+        *[F.col(f"_a.{c}") for c in landing],
     )
 
 

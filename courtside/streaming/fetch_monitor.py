@@ -4,8 +4,9 @@ The log is read as a stream and aggregated by endpoint and a tumbling ten-minute
 request time, aligned to the UTC epoch.  There is deliberately no watermark: a row counts
 however late it arrives.  The state this keeps is one small row per endpoint and window, so
 it grows with elapsed time, not with the number of requests.  In update mode every
-micro-batch emits the new totals of the windows it touched, and those replace the stored
-rows, which makes a replayed batch harmless.
+micro-batch emits the new totals of the windows it touched.  They are added to the table with
+the batch's number (see ``deltas``), and the totals of the latest batch count, which makes a
+replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside import schemas
-from courtside.operators.merge import merge_by_key, read_stored
+from courtside.streaming import deltas
 
 WINDOW = "10 minutes"
+KEY, ORDER = ("endpoint", "window_start"), ("batch",)
 
 
 def window_counts(log: DataFrame) -> DataFrame:
@@ -39,6 +41,7 @@ def start_fetch_monitor(
     available_now: bool = True,
     file_glob: str | None = None,
     late_rows_within: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the monitor over the request-log files at ``source``.
 
@@ -57,7 +60,8 @@ def start_fetch_monitor(
     counts = window_counts(log)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, batch, table_path, ["endpoint", "window_start"])
+        totals = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        deltas.add_batch(totals, table_path, KEY, ORDER, batch_id, compact_every)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -66,4 +70,6 @@ def start_fetch_monitor(
 
 
 def current_window_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return read_stored(spark, table_path)
+    """The totals of every window as the stream has counted them so far."""
+    table = deltas.current_rows(spark, table_path, KEY, ORDER)
+    return None if table is None else table.select(*KEY, "requests", "failures")

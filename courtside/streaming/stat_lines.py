@@ -1,38 +1,25 @@
 """Keep the current stat-lines table up to date from a stream of landed box-score pages.
 
-Page files may arrive in any order, and an old landing may arrive after a newer one.  The
-stored table is kept as a base plus deltas, all plain Parquet:
-
-- every micro-batch writes only its own latest version of each line, as a delta folder
-  ``delta/batch=<id>/run=<uuid>``, so a batch costs in proportion to the batch, not to the
-  table;
-- every ``compact_every`` batches the deltas are merged into a new base version (the
-  greatest (fetched_at, crawl_id, feed, page) wins), whose folder records the last batch it
-  holds;
-- readers take the latest version of each line over the newest base and the deltas of
-  later batches, which partition pruning finds without listing older ones.
-
-A batch replayed after a failure writes a second, identical delta, which the latest-version
-rule absorbs; an older landing arriving late never replaces a newer line, and error rows
-change nothing.  Progress is checkpointed, so a restarted query resumes where it stopped.
-Nothing is ever deleted.  The stream keeps no state of its own: the table is the state.
+Page files may arrive in any order, and an old landing may arrive after a newer one.  Every
+micro-batch adds its own latest version of each line to the table (see ``deltas``), and the
+version with the greatest (fetched_at, crawl_id, feed, page) is the current one.  So an older
+landing that arrives late never replaces a newer line, and error rows change nothing.  Progress
+is checkpointed: a restarted query resumes where it stopped.  The stream keeps no state of its
+own; the table is the state.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside import schemas
 from courtside.operators.current import current_lines
-from courtside.operators.merge import filesystem
-from courtside.operators.records import LANDING_ORDER, latest
+from courtside.operators.records import LANDING_ORDER
+from courtside.streaming import deltas
 
 STREAMED_LINE_COLUMNS = ("stat_id", "game_id", "team_id", "player_id", "pts", "stl", "fetched_at")
-_VALUES = ("game_id", "team_id", "player_id", "pts", "stl", "fetched_at", "crawl_id", "feed", "page")
+KEY = ("stat_id",)
 
 
 def batch_latest_lines(pages: DataFrame) -> DataFrame:
@@ -42,71 +29,6 @@ def batch_latest_lines(pages: DataFrame) -> DataFrame:
                          landing=LANDING_ORDER)
 
 
-def _bases(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
-    """Committed base versions as (last batch held, path), oldest first."""
-    fs, root, jvm = filesystem(spark, f"{table_path.rstrip('/')}/base")
-    if not fs.exists(root):
-        return []
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("upto="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                found.append((int(name[len("upto="):].split("_")[0]), st.getPath().toString()))
-    return sorted(found)
-
-
-def _deltas(spark: SparkSession, table_path: str, after: int) -> DataFrame | None:
-    root = f"{table_path.rstrip('/')}/delta"
-    fs, jroot, _ = filesystem(spark, root)
-    if not fs.exists(jroot):
-        return None
-    deltas = spark.read.schema(_STORED_DDL).option("basePath", root).parquet(root)
-    return deltas.where(F.col("batch") > after).drop("batch", "run")
-
-
-_STORED_DDL = ("stat_id BIGINT, game_id BIGINT, team_id BIGINT, player_id BIGINT, pts BIGINT, "
-               "stl BIGINT, fetched_at TIMESTAMP, crawl_id BIGINT, feed STRING, page BIGINT, "
-               "batch BIGINT, run STRING")
-
-
-def _current_with_order(spark: SparkSession, table_path: str) -> DataFrame | None:
-    bases = _bases(spark, table_path)
-    upto = bases[-1][0] if bases else -1
-    parts = [spark.read.parquet(bases[-1][1]).select("stat_id", *_VALUES)] if bases else []
-    deltas = _deltas(spark, table_path, upto)
-    if deltas is not None:
-        parts.append(deltas.select("stat_id", *_VALUES))
-    if not parts:
-        return None
-    everything = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest(everything, "stat_id", LANDING_ORDER, list(_VALUES))
-
-
-def compact(spark: SparkSession, table_path: str, upto: int) -> None:
-    """Merge the newest base and the deltas of batches up to ``upto`` into a new base.
-
-    The new base goes to a fresh folder named after ``upto``; it counts once Spark has
-    marked it complete, so a compaction lost midway leaves the previous base in use.
-    """
-    bases = _bases(spark, table_path)
-    base_upto = bases[-1][0] if bases else -1
-    if base_upto >= upto:
-        return
-    parts = [spark.read.parquet(bases[-1][1]).select("stat_id", *_VALUES)] if bases else []
-    root = f"{table_path.rstrip('/')}/delta"
-    fs, jroot, _ = filesystem(spark, root)
-    if fs.exists(jroot):
-        deltas = spark.read.schema(_STORED_DDL).option("basePath", root).parquet(root) \
-            .where((F.col("batch") > base_upto) & (F.col("batch") <= upto))
-        parts.append(deltas.select("stat_id", *_VALUES))
-    if not parts:
-        return
-    everything = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = latest(everything, "stat_id", LANDING_ORDER, list(_VALUES))
-    merged.write.parquet(f"{table_path.rstrip('/')}/base/upto={upto:012d}_{uuid.uuid4().hex}")
-
-
 def start_stat_line_upsert(
     spark: SparkSession,
     source: str,
@@ -126,23 +48,24 @@ def start_stat_line_upsert(
     pages = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        delta = f"{table_path.rstrip('/')}/delta/batch={batch_id}/run={uuid.uuid4().hex}"
-        batch_latest_lines(batch).write.parquet(delta)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(session, table_path, batch_id)
+        deltas.add_batch(batch_latest_lines(batch), table_path, KEY, LANDING_ORDER, batch_id, compact_every)
 
     writer = pages.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def compact(spark: SparkSession, table_path: str, upto: int) -> None:
+    """Merge all batches up to ``upto`` into a new base."""
+    deltas.compact(spark, table_path, KEY, LANDING_ORDER, upto)
+
+
 def current_streamed_lines(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current stat lines as the stream has built them so far."""
-    table = _current_with_order(spark, table_path)
+    table = deltas.current_rows(spark, table_path, KEY, LANDING_ORDER)
     return None if table is None else table.select(*STREAMED_LINE_COLUMNS)
 
 
 def table_versions(spark: SparkSession, table_path: str) -> list[int]:
     """The last batch held by each base version, oldest first."""
-    return [b for b, _ in _bases(spark, table_path)]
+    return [b for b, _ in deltas.bases(spark, table_path)]

@@ -74,7 +74,8 @@ def test_raw_page_sink_fails_when_folder_exists(spark, scratch):
 @pytest.mark.parametrize("job,table", [
     ("current_games_upsert", "current_games"),
     ("current_stat_lines_upsert", "current_stat_lines"),
-    ("team_dimension", "team_dimension"),
+    ("team_dimension", "teams_by_landing"),
+    ("player_dimension", "players_by_landing"),
 ])
 def test_rerunning_an_upsert_job_changes_nothing(spark, odd, job, table):
     from courtside import jobs
@@ -82,7 +83,7 @@ def test_rerunning_an_upsert_job_changes_nothing(spark, odd, job, table):
     path = jobs.table_dir(spark, table, odd)
     versions = committed_versions(spark, path)
     second = sorted(map(tuple, getattr(jobs, job)(spark, odd).collect()))
-    assert committed_versions(spark, path) == versions
+    assert versions and committed_versions(spark, path) == versions
     assert first == second
 
 

@@ -5,7 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from courtside.streaming import fetch_monitor, stat_lines
+from courtside.streaming import deltas, fetch_monitor, stat_lines
 from courtside.plans import statements
 from tests.oracle import assert_same, duck
 
@@ -78,6 +78,21 @@ def test_fetch_monitor_counts_late_rows(spark, odd, scratch):
     assert_same(result, duck(odd), statements()["streaming_fetch_monitor"])
 
 
+def test_fetch_monitor_resumes_after_a_stop(spark, odd, scratch):
+    staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "log")
+    paths = _split(os.path.join(odd, "fetch_log.parquet"), staged, 5, seed=9)
+    os.makedirs(source)
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    for landed in (paths[:3], paths[3:], []):
+        for path in landed:
+            os.link(path, os.path.join(source, os.path.basename(path)))
+        fetch_monitor.start_fetch_monitor(spark, source, table, checkpoint, max_files_per_trigger=1,
+                                          compact_every=2).awaitTermination()
+    assert [batch for batch, _ in deltas.bases(spark, table)] == [1, 3]
+    assert_same(fetch_monitor.current_window_counts(spark, table), duck(odd),
+                statements()["streaming_fetch_monitor"])
+
+
 def test_fetch_monitor_with_a_watermark(spark, odd, scratch):
     # One batch holds every row, so a watermark drops nothing and the counts stay exact.
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
