@@ -24,6 +24,10 @@ MINIMISER = 24
 #: Strings that one bucket sorts, at most; the windows of fuller buckets travel one by one.
 BUCKET_STRINGS = 2000
 
+#: Windows that one bucket sorts, at most.  That many strings have no more, unless a minimiser
+#: comes back within them, as in a text that repeats one word.
+BUCKET_WINDOWS = BUCKET_STRINGS * (WINDOW - MINIMISER + 1)
+
 #: Bits of the filters that tell which minimisers repeat, 16 MB each at any size of corpus.
 FILTER_BITS = 1 << 27
 
@@ -81,7 +85,7 @@ def text_key(column: str = "text") -> Column:
 def windows_seen_before(strings: list[tuple]) -> Iterator[tuple]:
     """Sort all windows of a bucket's strings; yield runs of those with an earlier document."""
     windows = []
-    for number, (_, doc_id, _, _, _, packed) in enumerate(strings):
+    for number, (_, doc_id, *_, packed) in enumerate(strings):
         sizes = np.cumsum([len(w) + 1 for w in packed.split(b" ")]).tolist()
         for i, (a, b) in enumerate(zip([0, *sizes], sizes[WINDOW - 1 :], strict=False)):
             windows.append((packed[a : b - 1], doc_id, number, i))
@@ -94,7 +98,7 @@ def windows_seen_before(strings: list[tuple]) -> Iterator[tuple]:
         elif doc_id > first:
             repeated.setdefault(number, []).append(i)
     for number, found in repeated.items():
-        _, doc_id, key, start, _, _ = strings[number]
+        _, doc_id, key, start, *_ = strings[number]
         yield from ((doc_id, key, start + a, start + b + WINDOW - 1) for a, b in runs(sorted(found)))
 
 
@@ -110,6 +114,23 @@ def runs(numbers: list[int]) -> Iterator[tuple[int, int]]:
         yield start, numbers[-1] + 1
 
 
+def single_windows(words: list[bytes], first: int, last: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and 128-bit hash of the windows from ``first`` to before ``last``.
+
+    Equal windows that overlap or touch give one row, so a text that repeats a few words has few.
+    """
+    spans: dict[bytes, tuple[int, int]] = {}
+    for i in range(first, last):
+        digest = xxhash.xxh128_digest(b" ".join(words[i : i + WINDOW]))
+        start, end = spans.get(digest, (i, i))
+        if i > end:
+            yield start, end, digest
+            start = i
+        spans[digest] = start, i + WINDOW
+    for digest, (start, end) in spans.items():
+        yield start, end, digest
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Word spans of windows that also start in a document with a smaller id.
 
@@ -117,28 +138,36 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     First all minimisers are counted.  Those of a single document cannot belong to a repeated
     window; two bitmaps of fixed size carry that to the tasks, where a false positive only costs
-    some work.  Buckets of up to ``BUCKET_STRINGS`` strings are sorted.  For the few minimisers
-    beyond, such as those of a passage in a third of all documents, each window goes by its own
-    128-bit hash, and Spark's partial minimum finds its first document without gathering it.
+    some work.  Buckets of up to ``BUCKET_STRINGS`` strings and ``BUCKET_WINDOWS`` windows are
+    sorted.  For the few minimisers beyond, such as those of a passage in a third of all documents
+    or of long texts that repeat one word, each window goes by its own 128-bit hash, and Spark's
+    partial minimum finds its first document without gathering it.
     """
     spark = documents.sparkSession
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", text_key(), utf8("text"))
 
     def minimisers(given: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, _, text in given:
-            yield from ((m, doc_id) for m in super_kmers(text.split())[2].tolist())
+            first, last, found = super_kmers(text.split())
+            yield from ((m, doc_id, n) for m, n in zip(found.tolist(), (last - first).tolist(), strict=True))
 
     shared = cut_lineage(
         spark,
-        map_rows(texts, minimisers, "minimiser bigint, doc_id bigint", 20_000)
+        map_rows(texts, minimisers, "minimiser bigint, doc_id bigint, windows bigint", 20_000)
         .groupBy("minimiser")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+        .agg(
+            F.min("doc_id").alias("low"),
+            F.max("doc_id").alias("high"),
+            F.count("*").alias("n"),
+            F.sum("windows").alias("windows"),
+        )
         .filter("low < high")
-        .select("minimiser", "n"),
+        .select("minimiser", "n", "windows"),
         "shared_minimisers",
     )
     repeated = spark.sparkContext.broadcast(filter_bits(shared))
-    crowded = spark.sparkContext.broadcast(filter_bits(shared.filter(F.col("n") > BUCKET_STRINGS)))
+    full = (F.col("n") > BUCKET_STRINGS) | (F.col("windows") > BUCKET_WINDOWS)
+    crowded = spark.sparkContext.broadcast(filter_bits(shared.filter(full)))
 
     def strings(given: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, key, text in given:
@@ -149,28 +178,32 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             for k, single in zip(kept.tolist(), alone.tolist(), strict=True):
                 a, b = int(first[k]), int(last[k])
                 if single:
-                    for i in range(a, b):
-                        yield None, doc_id, key, i, xxhash.xxh128_digest(b" ".join(words[i : i + WINDOW])), None
+                    for start, end, digest in single_windows(words, a, b):
+                        yield None, doc_id, key, start, end, digest, None
                 else:
-                    yield int(found[k]), doc_id, key, a, None, b" ".join(words[a : b + WINDOW - 1])
+                    end = b + WINDOW - 1
+                    yield int(found[k]), doc_id, key, a, end, None, b" ".join(words[a:end])
 
     packed = cut_lineage(
         spark,
         map_rows(
             texts,
             strings,
-            "minimiser bigint, doc_id bigint, text_key bigint, start int, digest binary, words binary",
+            "minimiser bigint, doc_id bigint, text_key bigint, start int, end int, digest binary, words binary",
         ),
         "packed_windows",
     )
 
     def sort_buckets(given: Iterator[tuple]) -> Iterator[tuple]:
         held: list[tuple] = []
+        windows = 0
         for row in given:
-            if len(held) > BUCKET_STRINGS // 4 and row[0] != held[-1][0]:
+            much = len(held) > BUCKET_STRINGS // 4 or windows > BUCKET_WINDOWS // 4
+            if much and row[0] != held[-1][0]:
                 yield from windows_seen_before(held)
-                held = []
+                held, windows = [], 0
             held.append(row)
+            windows += row[4] - row[3] - WINDOW + 1
         yield from windows_seen_before(held)
 
     spans = "doc_id bigint, text_key bigint, start int, end int"
@@ -179,12 +212,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         sort_buckets,
         spans,
     )
-    singles = packed.filter("digest IS NOT NULL").select("digest", "doc_id", "text_key", "start")
+    singles = packed.filter("digest IS NOT NULL").select("digest", "doc_id", "text_key", "start", "end")
     first = singles.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     seen = (
         singles.join(first, "digest")
         .filter("doc_id > first_id")
-        .select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("end"))
+        .select("doc_id", "text_key", "start", "end")
     )
     return sorted_out.union(seen)
 

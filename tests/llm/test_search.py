@@ -38,6 +38,20 @@ def test_repeated_passages_equal_brute_force(spark, documents, monkeypatch, buck
     assert got == want and any(len(want[d]) < len(given[d]) for d in want)
 
 
+def test_long_texts_of_one_word_are_not_sorted_in_one_bucket(documents, monkeypatch):
+    sort, most = passages.windows_seen_before, 110_000
+
+    def bounded(strings):
+        assert sum(len(s[-1].split()) - passages.WINDOW + 1 for s in strings) <= most
+        return sort(strings)
+
+    monkeypatch.setattr(passages, "windows_seen_before", bounded)
+    # Made-up texts; the last repeats three words.
+    given = ["For " * (4000 + i) for i in range(40)] + ["own start " + "For " * 4000 + "own end", "a b c " * 70]
+    got = [r.kept for r in passages.remove_repeats(documents(given)).orderBy("doc_id").collect()]
+    assert got == [given[0].strip()] + [""] * 39 + ["own start own end", given[-1].strip()]
+
+
 def test_contamination_equals_brute_force(spark, documents):
     given = texts(2, 50)
     items = [" ".join(t.split()[-30:]) for t in texts(2, 12)] + ["w1 w2", "", None]
