@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,13 +168,14 @@ def measure(documents: DataFrame) -> DataFrame:
                 repeated_lines(text),
                 repeated_words(words),
                 model.value.log_perplexity(text),
+                xxhash.xxh3_128_digest(text),
             )
 
     return map_rows(
         documents.select("doc_id", "lang", utf8("text")),
         rows,
         "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, "
-        "n_dup_lines bigint, n_repeat_words bigint, log_perplexity double",
+        "n_dup_lines bigint, n_repeat_words bigint, log_perplexity double, text_key binary",
     )
 
 
@@ -183,9 +185,9 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     ``base_failed`` marks texts of fewer than 20 words, or with over 30 % of their words in
     repeated windows.  Of the others, those outside their language's perplexity band are not
     ``kept``: too high is noise, too low is boilerplate.  A band lies around the quartiles of the
-    texts that did not fail, so a language may be of any difficulty; documents without a
-    language have a band of their own.  A null text has no words and fails.  Every row gives one
-    row.
+    distinct texts that did not fail, so a language may be of any difficulty and many copies of
+    one text do not narrow its band; documents without a language have a band of their own.  A
+    null text has no words and fails.  Every row gives one row.
     """
     measured = cut_lineage(documents.sparkSession, measure(documents), "text_measures").withColumn(
         "base_failed",
@@ -195,6 +197,8 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     width = BAND_WIDTHS * (high - low)
     bands = (
         measured.filter(~F.col("base_failed"))
+        .select("lang", "text_key", "log_perplexity")
+        .distinct()
         .groupBy("lang")
         .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("quartiles"))
         .select(F.col("lang").alias("band_lang"), (low - width).alias("lower"), (high + width).alias("upper"))
