@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,13 +43,38 @@ writing, software distributed under the License is distributed on an "AS IS" BAS
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-GPL = """This program is free software: you can redistribute it and/or modify it under the terms
-of the GNU General Public License as published by the Free Software Foundation, either version 3
-of the License, or (at your option) any later version. This program is distributed in the hope
-that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. """
+
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
+permission. """
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY
+OF SUCH DAMAGE."""
+
+
+def gnu_header(work: str, licence: str, version: str) -> str:
+    """The notice that the GNU licences ask for at the top of each source file."""
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms
+of the GNU {licence} Public License as published by the Free Software Foundation, either version
+{version} of the License, or (at your option) any later version. This {work} is distributed in the
+hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {licence} Public License for more
 details."""
 
+
 #: Licence names and the notices and texts that state them.
 TEMPLATES = (
     ("MIT", MIT),
@@ -58,12 +84,19 @@ TEMPLATES = (
     ("ISC", "Licensed under the ISC License."),
     ("Apache-2.0", APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", GPL),
+    ("GPL-3.0", gnu_header("program", "General", "3")),
+    ("GPL-2.0", gnu_header("program", "General", "2")),
+    ("LGPL-3.0", gnu_header("library", "Lesser General", "3")),
+    ("LGPL-2.1", gnu_header("library", "Lesser General", "2.1")),
+    ("LGPL-2.0", gnu_header("library", "Library General", "2")),
+    ("AGPL-3.0", gnu_header("program", "Affero General", "3")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-3-Clause", BSD_GRANT + BSD_NAMES + BSD_DISCLAIMER),
+    ("BSD-2-Clause", BSD_GRANT + BSD_DISCLAIMER),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
@@ -101,42 +134,62 @@ class LicenceMatcher:
             for pair in pairs:
                 self.holding.setdefault(pair, []).append(number)
 
-    def passages(self, text: str) -> Iterator[tuple[int, int, int, Counter]]:
-        """(template, start, end, bigrams) of neighbouring sentences that a template mostly holds."""
-        open_runs: dict[int, tuple[int, int, Counter]] = {}
+    def runs(self, text: str) -> Iterator[tuple[int, list[tuple[int, int, list]]]]:
+        """Templates with neighbouring sentences (start, end, bigrams) that each mostly holds."""
+        open_runs: dict[int, list[tuple[int, int, list]]] = {}
         for sentence in SENTENCE.finditer(text):
             pairs = bigrams(sentence[0])
             held: Counter[int] = Counter()
             for pair in pairs:
                 held.update(self.holding.get(pair, ()))
             for number in [n for n in open_runs if 2 * held[n] <= len(pairs) and pairs]:
-                yield number, *open_runs.pop(number)
+                yield number, open_runs.pop(number)
             for number, n in held.items():
                 if 2 * n > len(pairs):
-                    start, _, before = open_runs.get(number, (sentence.start(), 0, Counter()))
-                    open_runs[number] = start, sentence.end(), before + Counter(pairs)
-        for number, run in open_runs.items():
-            yield number, *run
+                    open_runs.setdefault(number, []).append((sentence.start(), sentence.end(), pairs))
+        yield from open_runs.items()
+
+    def passages(self, number: int, run: list[tuple[int, int, list]]) -> Iterator[tuple[float, int, int]]:
+        """(Dice coefficient, start, end) of all stretches of a run that match its template."""
+        template, size = self.templates[number][1], self.sizes[number]
+        # 2 * min / (a + b) bounds the coefficient, so a run that holds too little of the template
+        # needs no comparison, and no stretch grows far beyond the template.
+        most = sum(len(pairs) for _, _, pairs in run)
+        if 2 * most < self.least * (size + most):
+            return
+        most = sum((template & Counter(pair for _, _, pairs in run for pair in pairs)).values())
+        if 2 * most < self.least * (size + most):
+            return
+        for first, (start, _, _) in enumerate(run):
+            seen: Counter[tuple[str, str]] = Counter()
+            own = shared = 0
+            for at in range(first, len(run)):
+                _, end, pairs = run[at]
+                own += len(pairs)
+                if 2 * size < self.least * (size + own):
+                    break
+                for pair in pairs:
+                    seen[pair] += 1
+                    shared += seen[pair] <= template[pair]
+                dice = 2 * shared / (size + own)
+                if dice >= self.least:
+                    yield dice, start, end
 
     def match(self, text: str) -> list[dict]:
-        """The best template of each matching passage, by position."""
-        found = []
-        for number, start, end, pairs in self.passages(text):
-            size, own = self.sizes[number], sum(pairs.values())
-            # 2 * min / (a + b) bounds the coefficient, so sizes too far apart need no comparison.
-            if 2 * min(size, own) < self.least * (size + own):
-                continue
-            name, template = self.templates[number]
-            dice = 2 * sum((template & pairs).values()) / (size + own)
-            if dice >= self.least:
-                found.append((-dice, start, end, name))
+        """The closest matches that do not overlap, by position."""
+        found = [
+            (-dice, start, end, self.templates[number][0])
+            for number, run in self.runs(text)
+            for dice, start, end in self.passages(number, run)
+        ]
         kept: list[tuple] = []
         for dice, start, end, name in sorted(found):
-            if all(end <= a or start >= b for a, b, _, _ in kept):
-                kept.append((start, end, name, -dice))
+            at = bisect(kept, (start, end))
+            if (not at or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, name, -dice))
         return [
             {"licence": name, "start": start, "end": end, "dice": dice}
-            for start, end, name, dice in sorted(kept)
+            for start, end, name, dice in kept
         ]
 
 
@@ -149,8 +202,9 @@ def scan_licences(
 
     Returns ``doc_id``, ``licences`` (distinct names, sorted) and ``passages`` with the licence,
     the character span and the Dice coefficient over word bigrams of each match.  Neighbouring
-    sentences that mostly consist of a template's bigrams are compared together, so both one-line
-    notices and whole licence texts inside longer documents are found.  Of overlapping matches
+    sentences that mostly consist of a template's bigrams are compared together, in every stretch
+    of about the template's size, so one-line notices and whole licence texts inside longer
+    documents are found, also when they follow one another.  Of overlapping matches
     the closest counts, ties by position and name.  A null or empty text has none; every row
     gives one row.
     """
