@@ -16,13 +16,26 @@ from courtside.session import cut_lineage
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay.
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``row``, as ids may repeat or be missing.
 
-    The ids are written first, so that Spark knows their size when it chooses the join.
+    The table is written, so that a row has the same number each time it is read.
     """
-    ids = cut_lineage(docs.sparkSession, dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), name)
-    return docs.select(*COLUMNS).join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    rows = docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id())
+    return cut_lineage(docs.sparkSession, rows, name)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``numbered`` documents with the row's number as their id."""
+    return docs.select(F.col("row").alias("doc_id"), "text")
+
+
+def select_rows(docs: DataFrame, rows: DataFrame, how: str, name: str) -> DataFrame:
+    """The ``numbered`` documents whose ``row`` is in ``rows`` (left_semi) or is not (left_anti).
+
+    The numbers are written first, so that Spark knows their size when it chooses the join.
+    """
+    return docs.join(cut_lineage(docs.sparkSession, rows, name), "row", how).select(*COLUMNS)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,16 +46,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return without(docs, groups.filter("doc_id > component_id"), "near_duplicates")
+    """Keep one document of every group of near-duplicates: that with the smallest id, if any has one."""
+    docs = numbered(docs, "numbered_for_duplicates")
+    groups = simhash.near_duplicates(by_row(docs)).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return select_rows(docs, kept.select("first.row"), "left_semi", "firsts_of_groups")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    report = contamination.contamination_report(docs, benchmark)
-    return without(docs, report.filter("contaminated"), "contaminated")
+    docs = numbered(docs, "numbered_for_benchmark")
+    report = contamination.contamination_report(by_row(docs), benchmark)
+    dropped = report.filter("contaminated").select(F.col("doc_id").alias("row"))
+    return select_rows(docs, dropped, "left_anti", "contaminated")
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
