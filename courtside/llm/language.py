@@ -113,7 +113,8 @@ def fit_centroids(
     sizes = ids.groupBy("lang").agg(F.count("*").alias("size"))
     by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
     chosen = (
-        ids.join(sizes, "lang")
+        # One row for each language; so the filter runs before anything is shuffled by language.
+        ids.join(F.broadcast(sizes), "lang")
         .filter(F.col("hash") * F.col("size").cast("double") <= float(1 << 40) * 4 * docs_per_language)
         .withColumn("place", F.row_number().over(by_hash))
         .filter(F.col("place") <= docs_per_language)
