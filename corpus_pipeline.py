@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import contamination, language, packing, secrets, simhash
+from courtside.llm.picking import pick_rows
 from courtside.session import cut_lineage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -30,14 +31,6 @@ def by_row(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("row").alias("doc_id"), "text")
 
 
-def select_rows(docs: DataFrame, rows: DataFrame, how: str, name: str) -> DataFrame:
-    """The ``numbered`` documents whose ``row`` is in ``rows`` (left_semi) or is not (left_anti).
-
-    The numbers are written first, so that Spark knows their size when it chooses the join.
-    """
-    return docs.join(cut_lineage(docs.sparkSession, rows, name), "row", how).select(*COLUMNS)
-
-
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep texts in a language that the labelled documents have; write it into ``lang``."""
     docs = docs.select(*COLUMNS)
@@ -51,7 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     groups = simhash.near_duplicates(by_row(docs)).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
-    return select_rows(docs, kept.select("first.row"), "left_semi", "firsts_of_groups")
+    return pick_rows(docs, kept.select("first.row"), keep=True).select(*COLUMNS)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +53,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     docs = numbered(docs, "numbered_for_benchmark")
     report = contamination.contamination_report(by_row(docs), benchmark)
     dropped = report.filter("contaminated").select(F.col("doc_id").alias("row"))
-    return select_rows(docs, dropped, "left_anti", "contaminated")
+    return pick_rows(docs, dropped, keep=False).select(*COLUMNS)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
