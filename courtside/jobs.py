@@ -296,6 +296,30 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     return plans_lines.player_game_log(*_pages(spark, folder))
 
 
+def points_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per player, team and season with subtotals and the grand total."""
+    from courtside.plans import subtotals
+    return subtotals.points_subtotals(read_table(spark, folder, "stat_pages"))
+
+
+def unbeaten_performances(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that no other of the season beats in points, rebounds and assists at once."""
+    from courtside.plans import performances
+    return performances.unbeaten_performances(read_table(spark, folder, "stat_pages"))
+
+
+def box_score_game_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line with the state its game was known to be in at that time."""
+    from courtside.plans import game_state
+    return game_state.box_score_game_state(*_pages(spark, folder))
+
+
+def player_margin_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Players' effect on the scoring margin, per season."""
+    from courtside.plans import player_ratings
+    return player_ratings.player_margin_ratings(*_pages(spark, folder))
+
+
 # ---- landing tables ------------------------------------------------------------------------
 
 def _page_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -380,6 +404,27 @@ def request_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return plans_requests.request_latency_percentiles(read_table(spark, folder, "fetch_log"))
 
 
+def overlapping_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawls of one endpoint that ran at the same time, and the pages both asked for."""
+    from courtside.plans import crawls
+    return crawls.overlapping_crawls(read_table(spark, folder, "fetch_log"))
+
+
+def latency_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Response-time percentiles of every span of years, from stored daily summaries.
+
+    As a nightly run would, the last day is added by reading its requests alone.
+    """
+    import datetime as dt
+
+    from courtside.plans import latency
+    log, store = read_table(spark, folder, "fetch_log"), new_output_dir(spark, "latency_days")
+    last = log.agg(F.max(latency.utc_day("requested_at"))).first()[0]
+    latency.store_days(spark, log, store, last=last and last - dt.timedelta(days=1))
+    latency.store_days(spark, log, store, first=last, last=last)
+    return latency.period_percentiles(spark, store)
+
+
 # ---- id lists and watchlists ---------------------------------------------------------------
 
 def parse_id_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,6 +506,16 @@ def streaming_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_monitor.current_window_counts(spark, table)
 
 
+def fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the request log into the stored table of fetch sessions, then return it."""
+    from courtside.sources.landed import stream_table
+    from courtside.streaming import sessions
+    table = table_dir(spark, "fetch_sessions", folder)
+    sessions.start_fetch_sessions(spark, stream_table(spark, folder, "fetch_log"), table,
+                                  table_dir(spark, "fetch_sessions_checkpoint", folder)).awaitTermination()
+    return sessions.stored_sessions(spark, table)
+
+
 # ---- ratings and models --------------------------------------------------------------------
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:

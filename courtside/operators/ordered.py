@@ -91,6 +91,23 @@ def sums_before(ordered: DataFrame, values: Sequence[str], position: str = "_g",
           for v in values])
 
 
+def carry_forward(ordered: DataFrame, value: str, position: str = "_g", block: int = 1_000_000) -> DataFrame:
+    """Add ``<value>_last``: the last ``value`` that is not null at or before each row.
+
+    As in ``sums_before``, a window spans one block of positions, and the last value of all
+    earlier blocks comes from a table of one row per block.
+    """
+    blk = F.floor(F.col(position) / block).alias("_b")
+    known = F.when(F.col(value).isNotNull(), F.col(position))
+    ends = ordered.groupBy(blk).agg(F.max_by(value, known).alias("_end"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.select("_b", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    inside = Window.partitionBy("_b").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.coalesce(F.last(value, ignorenulls=True).over(inside), F.col("_before"))
+    return ordered.withColumn("_b", blk).join(F.broadcast(offsets), "_b") \
+        .select(*ordered.columns, last.alias(f"{value}_last"))
+
+
 def group_starts(ordered: DataFrame, group: Sequence[str], columns: Sequence[str] = (),
                  position: str = "_g") -> DataFrame:
     """Per group, the position of its first row (and that row's ``columns``)."""

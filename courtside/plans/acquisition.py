@@ -1,8 +1,12 @@
 """Acquisition jobs: fetch feeds from the remote API and land them as page rows.
 
-Each job builds its feed table with Spark (from the previous landings or the users' lists),
-fetches through a transport on the executors, and appends the landed pages and the request
-log to their landing folders.
+Each job builds its feed table with Spark (from the previous landings or the users' lists) and
+fetches through a transport on the executors.  A job lands all pages or none: if a page can't be
+fetched, for whatever reason, it fails and names the page.  What it lands:
+
+- ``pages_path``: page rows with the declared fields, in the layout of the landing tables,
+- ``bodies_path``: the whole bodies, with every field the API sent,
+- ``log_path``: the request log, which is kept of failed runs too.
 """
 
 from __future__ import annotations
@@ -20,22 +24,40 @@ from courtside.plans.lists import first_team_ids, listed_ids
 from courtside.sources import fetch
 
 
-def _append(landed: DataFrame, log: DataFrame, pages_path: str | None, log_path: str | None):
-    if pages_path:
-        landed.write.mode("append").parquet(pages_path)
+def land_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body_schema: str, crawl_id: int,
+               name: str, pages_path: str | None = None, log_path: str | None = None,
+               bodies_path: str | None = None, max_pages: int | None = None, **options) -> DataFrame:
+    """Fetch every page of the feeds (endpoint, feed) and land them; returns the page rows."""
+    responses = fetch.fetch_feeds(spark, feeds, transport, body_schema, name, max_pages, **options)
+    log = fetch.request_log(responses, crawl_id)
     if log_path:
         log.write.mode("append").parquet(log_path)
+    fetch.require_all_pages(log, refused=True)
+    landed = fetch.land_responses(responses, body_schema, crawl_id)
+    if pages_path:
+        landed.write.mode("append").parquet(pages_path)
+    if bodies_path:
+        fetch.landed_bodies(responses, crawl_id).write.mode("append").parquet(bodies_path)
+    return landed
+
 
+def _with_records(landed: DataFrame) -> DataFrame:
+    """Landed pages that hold a record, with the feed's total and the page's ``ids`` in order."""
+    return landed.where(F.size("data") > 0).select(
+        "*", F.col("meta.total_count").alias("total_count"), F.col("data.id").alias("ids"))
 
-def land_all_games(spark: SparkSession, transport: Callable, crawl_id: int,
-                   pages_path: str | None = None, log_path: str | None = None,
-                   **options) -> tuple[DataFrame, DataFrame]:
-    """Fetch every page of the unfiltered game feed and land each response."""
-    landed, log = fetch.crawl_feeds(spark, fetch.all_games_feed(spark), transport,
-                                    schemas.GAME_BODY_SCHEMA, crawl_id, "all_games_landing",
-                                    **options)
-    _append(landed, log, pages_path, log_path)
-    return landed, log
+
+def land_all_games(spark: SparkSession, transport: Callable, crawl_id: int, **options) -> DataFrame:
+    """Fetch every page of the unfiltered game feed and land it.
+
+    Returns one row per page with games: ``crawl_id, feed, page, total_pages, total_count`` and
+    the page's ``game_ids`` in order.
+    """
+    landed = land_feeds(spark, fetch.all_games_feed(spark), transport, schemas.GAME_BODY_SCHEMA, crawl_id,
+                        "all_games_landing", **options)
+    return _with_records(landed).select(
+        "crawl_id", "feed", "page", F.col("meta.total_pages").alias("total_pages"), "total_count",
+        F.col("ids").alias("game_ids"))
 
 
 def watchlist_team_feeds(watchlists: DataFrame, game_pages: DataFrame) -> DataFrame:
@@ -43,39 +65,34 @@ def watchlist_team_feeds(watchlists: DataFrame, game_pages: DataFrame) -> DataFr
     the unfiltered game feed (first occurrence wins); each (season, team) once."""
     ids = first_team_ids(game_pages).withColumnRenamed("full_name", "team_name")
     teams = watchlists.join(ids, "team_name").select("season", "team_id")
-    return fetch.team_season_feeds(teams)
+    return fetch.team_season_feeds(teams.where("season is not null and team_id is not null"))
 
 
 def land_team_feeds(spark: SparkSession, watchlists: DataFrame, game_pages: DataFrame,
-                    transport: Callable, crawl_id: int, pages_path: str | None = None,
-                    log_path: str | None = None, **options) -> tuple[DataFrame, DataFrame]:
-    """Fetch all pages of one season's games of each watchlist team and land them."""
-    feeds = watchlist_team_feeds(watchlists, game_pages)
-    landed, log = fetch.crawl_feeds(spark, feeds, transport, schemas.GAME_BODY_SCHEMA, crawl_id,
-                                    "team_feed_landing", **options)
-    _append(landed, log, pages_path, log_path)
-    return landed, log
+                    transport: Callable, crawl_id: int, **options) -> DataFrame:
+    """Fetch all pages of one season's games of each watchlist team and land them.
+
+    Returns ``feed, page, total_count, game_ids`` of every page with games.
+    """
+    landed = land_feeds(spark, watchlist_team_feeds(watchlists, game_pages), transport,
+                        schemas.GAME_BODY_SCHEMA, crawl_id, "team_feed_landing", **options)
+    return _with_records(landed).select("feed", "page", "total_count", F.col("ids").alias("game_ids"))
 
 
 def land_team_id_list(spark: SparkSession, team_ids: str, season: int, transport: Callable,
-                      crawl_id: int, pages_path: str | None = None, log_path: str | None = None,
-                      **options) -> DataFrame:
+                      crawl_id: int, pages_path: str | None = None, **options) -> DataFrame:
     """Fetch one season's games of every team in a comma-separated id list and land them.
 
     Returns one row per landed page with games: ``team_id, feed, page, total_count`` and the
-    page's ``game_ids`` in order.  An entry that is no number fails the run, as does any page
-    that can't be fetched; nothing is landed then.
+    page's ``game_ids`` in order.  An entry that is no number fails the run.
     """
     given = spark.createDataFrame([(season, team_ids)], "season BIGINT, ids STRING")
     teams = split_key_list(given, "ids", "team_id").withColumn("team_id", F.col("team_id").cast("bigint"))
-    landed, log = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
-                                    schemas.GAME_BODY_SCHEMA, crawl_id, "team_id_list_landing",
-                                    **options)
-    fetch.require_all_pages(log, refused=True)
-    _append(landed, log, pages_path, log_path)
-    return landed.where(F.size("data") > 0).select(
-        feed_value("feed", "team_ids[]").alias("team_id"), "feed", "page",
-        F.col("meta.total_count").alias("total_count"), F.col("data.id").alias("game_ids"))
+    landed = land_feeds(spark, fetch.team_season_feeds(teams), transport, schemas.GAME_BODY_SCHEMA, crawl_id,
+                        "team_id_list_landing", pages_path, **options)
+    return _with_records(landed).select(
+        feed_value("feed", "team_ids[]").alias("team_id"), "feed", "page", "total_count",
+        F.col("ids").alias("game_ids"))
 
 
 def listed_game_feeds(id_lists: DataFrame, game_pages: DataFrame) -> DataFrame:
@@ -87,16 +104,17 @@ def listed_game_feeds(id_lists: DataFrame, game_pages: DataFrame) -> DataFrame:
 
 
 def land_box_scores(spark: SparkSession, id_lists: DataFrame, game_pages: DataFrame,
-                    transport: Callable, crawl_id: int, pages_path: str | None = None,
-                    log_path: str | None = None, max_pages: int | None = None,
-                    **options) -> tuple[DataFrame, DataFrame]:
+                    transport: Callable, crawl_id: int, **options) -> DataFrame:
     """Fetch the box-score pages of each listed game, once per distinct game, and land them.
-    Every page is fetched; ``max_pages=1`` keeps only the first page of each game."""
-    feeds = listed_game_feeds(id_lists, game_pages)
-    landed, log = fetch.crawl_feeds(spark, feeds, transport, schemas.STAT_BODY_SCHEMA, crawl_id,
-                                    "box_score_landing", max_pages=max_pages, **options)
-    _append(landed, log, pages_path, log_path)
-    return landed, log
+
+    Every page is fetched; ``max_pages=1`` keeps only the first page of each game.  Returns
+    ``game_id, feed, page, total_count, stat_ids``; a game without lines has page 1 without ids.
+    """
+    landed = land_feeds(spark, listed_game_feeds(id_lists, game_pages), transport, schemas.STAT_BODY_SCHEMA,
+                        crawl_id, "box_score_landing", **options)
+    return landed.select(
+        feed_value("feed", "game_ids[]").alias("game_id"), "feed", "page",
+        F.col("meta.total_count").alias("total_count"), F.col("data.id").alias("stat_ids"))
 
 
 def next_crawl_id(fetch_log: DataFrame) -> DataFrame:
@@ -110,10 +128,10 @@ def season_report_for_teams(spark: SparkSession, team_names: DataFrame, season:
     """Team names and a season to the box-score report, in one run.
 
     Names resolve exactly against the unfiltered game feed in ``directory_pages``; the
-    season feeds of those teams are fetched and landed; every game id they list is fetched
-    from the box-score endpoint once; the report joins the two landings and is written as CSV
-    to ``report_path``, which must not exist.  Returns the report.  If any request gave up,
-    the run fails, names the pages and writes no report.
+    season feeds of those teams are fetched; every game id they list is fetched from the
+    box-score endpoint once; the report joins the two and is written as CSV to ``report_path``,
+    which must not exist.  Returns the report.  If any page can't be fetched, the run fails,
+    names the pages and writes no report.
     """
     from courtside.plans.reports import box_score_report
     from courtside.sources.files import csv_sink
@@ -121,16 +139,12 @@ def season_report_for_teams(spark: SparkSession, team_names: DataFrame, season:
     ids = first_team_ids(directory_pages).withColumnRenamed("full_name", "team_name")
     teams = team_names.select("team_name").distinct().join(ids, "team_name") \
         .select(F.lit(season).cast("bigint").alias("season"), "team_id")
-    games, log = fetch.crawl_feeds(spark, fetch.team_season_feeds(teams), transport,
-                                   schemas.GAME_BODY_SCHEMA, crawl_id, "season_report_for_teams/games",
-                                   **options)
-    fetch.require_all_pages(log)
-    listed = games.where(F.col("data").isNotNull()).select(F.explode("data.id").alias("game_id")) \
+    games = land_feeds(spark, fetch.team_season_feeds(teams), transport, schemas.GAME_BODY_SCHEMA, crawl_id,
+                       "season_report_for_teams/games", **options)
+    listed = games.select(F.explode("data.id").alias("game_id")) \
         .distinct().select("game_id", F.lit(season).cast("bigint").alias("season"))
-    stats, log = fetch.crawl_feeds(spark, fetch.game_box_score_feeds(listed), transport,
-                                   schemas.STAT_BODY_SCHEMA, crawl_id, "season_report_for_teams/stats",
-                                   **options)
-    fetch.require_all_pages(log)
+    stats = land_feeds(spark, fetch.game_box_score_feeds(listed), transport, schemas.STAT_BODY_SCHEMA, crawl_id,
+                       "season_report_for_teams/stats", **options)
     report = box_score_report(games, stats, season, team_ids=None)
     csv_sink(report, report_path, header=True)
     return report

@@ -262,7 +262,7 @@ def team_dimension(game_pages: DataFrame, landing: Sequence[str] = ()) -> DataFr
     attrs = sides.groupBy("team_id").agg(
         F.max_by(F.struct(*team_cols, *landing), order).alias("_a"))
     games = sides.select("team_id", "game_id").distinct().groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("games"))
+        F.count("game_id").alias("games"))
     return attrs.join(games, "team_id").select("team_id", *[f"_a.{c}" for c in team_cols], "games", *[f"_a.{c}" for c in landing])
 
 

@@ -297,9 +297,9 @@ def distinct_players_approx(stat_pages: DataFrame, lg_k: int = 16) -> DataFrame:
     occ = line_records(stat_pages, ["season", "player_id"], keep=())
     players = occ.groupBy("season").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_k)).alias("players"))
-    lines = occ.select("season", "stat_id").distinct().groupBy("season").agg(
-        F.count(F.lit(1)).alias("lines"))
-    return players.join(lines, "season").select("season", "players", "lines")
+    lines = occ.select("season", "stat_id").distinct().groupBy(F.col("season").alias("_season")).agg(
+        F.count("stat_id").alias("lines"))
+    return players.join(lines, F.col("season").eqNullSafe(F.col("_season"))).select("season", "players", "lines")
 
 
 def landing_lag_quantiles(stat_pages: DataFrame, accuracy: int = 10000) -> DataFrame:

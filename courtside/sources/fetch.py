@@ -161,12 +161,20 @@ def _later_pages(first: DataFrame, body_schema: str) -> DataFrame:
         "endpoint", "feed", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n"))).alias("page"))
 
 
-def crawl_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body_schema: str,
-                crawl_id: int, name: str, max_pages: int | None = None, **options):
-    """Fetch every page of every feed (endpoint, feed): page 1 first, then the rest.
+def landed_bodies(responses: DataFrame, crawl_id: int) -> DataFrame:
+    """Pages that came back, each with its whole body as a VARIANT: fields that no schema
+    declares are kept too."""
+    return responses.where(F.col("final") & (F.col("http_status") == 200)).select(
+        F.lit(crawl_id).cast("bigint").alias("crawl_id"), "endpoint", "feed", "page",
+        F.col("requested_at").alias("fetched_at"), F.parse_json("body").alias("body"))
+
+
+def fetch_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body_schema: str,
+                name: str, max_pages: int | None = None, **options) -> DataFrame:
+    """Every response of every page of every feed (endpoint, feed): page 1 first, then the rest.
 
-    ``max_pages`` stops each feed after that many pages.  Returns (landed pages, request
-    log), both read back from the stored responses.
+    ``max_pages`` stops each feed after that many pages.  The responses are stored once and
+    read back.
     """
     firsts = feeds.select("endpoint", "feed", F.lit(1).cast("bigint").alias("page")).distinct()
     first = fetch_and_store(spark, firsts, transport, f"{name}/first", **options)
@@ -174,7 +182,14 @@ def crawl_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body
     if max_pages is not None:
         rest = rest.where(F.col("page") <= max_pages)
     later = fetch_and_store(spark, rest, transport, f"{name}/rest", **options)
-    responses = first.unionByName(later)
+    return first.unionByName(later)
+
+
+def crawl_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body_schema: str,
+                crawl_id: int, name: str, max_pages: int | None = None, **options):
+    """Fetch every page of every feed; returns (landed pages, request log).  Refused pages land
+    as error rows."""
+    responses = fetch_feeds(spark, feeds, transport, body_schema, name, max_pages, **options)
     return land_responses(responses, body_schema, crawl_id), request_log(responses, crawl_id)
 
 

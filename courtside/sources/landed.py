@@ -50,6 +50,12 @@ _READERS = {
     "id_lists": read_id_lists,
 }
 
+_SCHEMAS = {
+    "game_pages": schemas.GAME_PAGES_SCHEMA,
+    "stat_pages": schemas.STAT_PAGES_SCHEMA,
+    "fetch_log": schemas.FETCH_LOG_SCHEMA,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -73,3 +79,10 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return jpath.getParent().toString(), jpath.getName()
     return path, None
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Landing table ``name`` of ``folder`` as a stream of its files, with its declared schema."""
+    source, glob = stream_location(spark, table_path(folder, name))
+    reader = spark.readStream.schema(_SCHEMAS[name])
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(source)

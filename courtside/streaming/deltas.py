@@ -51,6 +51,11 @@ def _deltas(spark: SparkSession, table: str, after: int, upto: int | None) -> li
     return [run for run in found if _complete(spark, run)]
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """A batch number that no delta has yet, for tables that are filled without a stream."""
+    return max((batch for batch, _ in _numbered(spark, f"{table}/delta", "batch=")), default=-1) + 1
+
+
 def current_rows(
     spark: SparkSession, table: str, key: Sequence[str], order: Sequence[str], upto: int | None = None
 ) -> DataFrame | None:

@@ -95,3 +95,17 @@ def test_json_pages_infer_a_schema_when_asked(spark, scratch):
     df = files.json_page_scan(spark, root, None)
     assert df.schema["data"].dataType.elementType["id"].dataType.simpleString() == "bigint"
     assert df.first().data[0].status == "Final"
+
+
+def test_draft_report_file_has_no_header(spark, sf0001):
+    import glob
+
+    from courtside import jobs
+    from courtside.session import shared_dir
+    root = shared_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/courtside/draft_report/*"))
+    report = jobs.draft_report(spark, sf0001)
+    (written,) = set(glob.glob(f"{root}/courtside/draft_report/*")) - before
+    lines = [line for part in glob.glob(f"{written}/part-*.csv") for line in open(part, encoding="utf-8")]
+    assert len(lines) == report.count() > 0
+    assert not any(report.columns[0] in line for line in lines)
