@@ -8,6 +8,7 @@ from courtside.llm import (
     contamination,
     language,
     licences,
+    neighbours,
     packing,
     passages,
     quality_model,
@@ -68,3 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials and random strings in every document."""
     return secrets.secret_report(table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest neighbours of every twentieth vector."""
+    return neighbours.neighbour_report(table(spark, folder, "embeddings"))

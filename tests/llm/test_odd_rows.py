@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import (
-    chat, contamination, language, licences, packing, passages, quality_model, secrets, simhash, text_rules,
+    chat, contamination, language, licences, packing, passages, quality_model, runs, secrets, simhash,
+    text_rules,
 )
 
 
@@ -26,6 +27,7 @@ OPERATORS = {
     "quality": lambda d, i, q: quality_model.quality_report(d, q),
     "contamination": lambda d, i, q: contamination.contamination_report(d, i),
     "languages": lambda d, i, q: language.language_report(d),
+    "periodic runs": lambda d, i, q: runs.run_report(d),
     "secrets": lambda d, i, q: secrets.secret_report(d),
     "packing": lambda d, i, q: packing.pack_documents(d).where("piece = 0"),
 }
