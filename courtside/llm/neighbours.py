@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from courtside.llm.rows import map_rows
 from courtside.session import cut_lineage
 
-#: Vectors that serve as pivots; the only bounded sample, chosen by hash.
-PIVOTS = 128
+#: Vectors that serve as pivots, and the vectors they are chosen from: those with the lowest hashes.
+PIVOTS, PIVOT_SAMPLE = 128, 4096
 
 #: Nearest pivots that represent a vector.
 ORDER = 64
@@ -65,6 +65,19 @@ def matrix(vectors: list, size: int) -> np.ndarray:
     return out
 
 
+def spread_out(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Unit vectors of the sample, each as far as can be from those before it.
+
+    So a large group of near copies gives one pivot and not most of them.
+    """
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    chosen, nearest = [0], unit @ unit[0]
+    while len(chosen) < min(count, len(unit)):
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, unit @ unit[chosen[-1]])
+    return unit[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, order: int) -> np.ndarray:
     """The numbers of each vector's nearest pivots by angle, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :order]
@@ -157,10 +170,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     spark = vectors.sparkSession
     given = usable(vectors, id_column, vector_column)
     different = cut_lineage(spark, different_vectors(given, k + 1), "different_vectors")
-    chosen = different.orderBy(F.xxhash64("vector"), "vector").limit(pivots).select("vector").collect()
-    size = different.agg(F.max(F.size("vector"))).first()[0] or 1
-    marks = matrix([row.vector for row in chosen], size)
-    marks /= np.maximum(np.linalg.norm(marks, axis=1, keepdims=True), 1e-300)
+    sample = different.orderBy(F.xxhash64("vector"), "vector").limit(PIVOT_SAMPLE).select("vector").collect()
+    if not sample:
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    size = different.agg(F.max(F.size("vector"))).first()[0]
+    marks = spread_out(matrix([row.vector for row in sample], size), pivots)
     order = min(order, len(marks))
     index = cut_lineage(spark, build_index(different, marks, order, block), "permutation_index")
 

@@ -46,9 +46,13 @@ class WordTokenizer:
 
     No token of such a vocabulary spans white space, so a text is the concatenation of its
     words.  Words repeat far more often than texts do: each is encoded once and then looked up.
+    Texts that spell out one of the vocabulary's special tokens are encoded as a whole.
     """
 
     def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        special = [regex.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)", regex.IGNORECASE)
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
         # Pieces come lower-cased and split, so their encoder only has to merge.
@@ -91,6 +95,8 @@ class WordTokenizer:
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
+        if self.special.search(text):
+            return self.ids(self.whole, text).tobytes()
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
         if len(self.pieces) > CACHE_WORDS:

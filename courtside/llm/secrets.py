@@ -126,9 +126,10 @@ def secret_report(documents: DataFrame) -> DataFrame:
     count = "cast(size(filter(secrets, s -> s.kind = '{}')) as bigint)"
     return scan_secrets(documents).select(
         "doc_id",
-        *(F.expr(count.format(kind)).alias(f"n_{kind}") for kind in KINDS),
+        *(F.expr(count.format(kind)).alias(f"n_{kind}") for kind in KINDS if kind != "entropy"),
         F.sha2(F.expr(listed("filter(secrets, s -> s.kind <> 'entropy')")), 256).alias("base_sha256"),
         F.expr(listed("secrets")).alias("spans"),
+        F.expr(count.format("entropy")).alias("n_entropy"),
     )
 
 
