@@ -26,7 +26,7 @@ WINDOW = 13
 NEAR_WORDS = 20
 
 #: Words after which a segment is closed at the next document.
-SEGMENT_WORDS = 700_000
+SEGMENT_WORDS = 450_000
 
 #: Words of test items that are searched in one pass over the index.
 BLOCK_WORDS = 2_000_000

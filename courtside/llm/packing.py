@@ -50,11 +50,10 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
-        special = [regex.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special) or "(?!)", regex.IGNORECASE)
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
+        special = [regex.escape(t.content) for t in self.encoder.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)", regex.IGNORECASE)
         # Pieces come lower-cased and split, so their encoder only has to merge.
         self.merger = Tokenizer.from_file(path)
         self.merger.encode_special_tokens = True
@@ -96,7 +95,10 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         if self.special.search(text):
-            return self.ids(self.whole, text).tobytes()
+            self.encoder.encode_special_tokens = False
+            ids = self.ids(self.encoder, text)
+            self.encoder.encode_special_tokens = True
+            return ids.tobytes()
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
         if len(self.pieces) > CACHE_WORDS:
