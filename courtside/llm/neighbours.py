@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +35,6 @@ INDEX = "ids array<array<bigint>>, vectors binary, posted binary, places binary,
 #: A query vector is known by two 64-bit hashes.
 POINTS = "point struct<a: bigint, b: bigint>"
 
-QUERIES = "number bigint, part int, held array<struct<point: struct<a: bigint, b: bigint>, vector: array<double>>>"
-
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``vec_id, vector`` of the rows that take part: with an id and a vector that has a direction."""
@@ -144,16 +141,11 @@ def search_block(index: tuple, queries: np.ndarray, asked: np.ndarray, k: int, s
         yield sorted(found, key=lambda hit: (-hit[0], hit[1]))[:k]
 
 
-def query_blocks(queries: Iterator[tuple], block: int) -> Iterator[tuple]:
-    """Queries in blocks of bounded size, each with a number of its own."""
-    number, held = TaskContext.get().partitionId() << 32, []
-    for (query,) in queries:
-        held.append(query)
-        if len(held) >= block:
-            yield number, 0, held
-            number, held = number + 1, []
-    if held:
-        yield number, 0, held
+def query_blocks(queries: DataFrame, block: int) -> DataFrame:
+    """Different queries (``point, vector``) dealt to as few rows as hold about ``block`` each."""
+    number = F.pmod("point.a", F.lit(max(1, -(-queries.count() // block)))).alias("number")
+    return queries.groupBy(number).agg(F.collect_list(F.struct("point", "vector")).alias("held")) \
+        .select("number", F.lit(0).alias("part"), "held")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
@@ -181,10 +173,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     # Queries with the same vector are searched once, in blocks that are broadcast one by one.
     asked = cut_lineage(spark, usable(queries, id_column, vector_column).distinct().withColumn(
         "point", F.struct(F.xxhash64("vector").alias("a"), F.xxhash64("vector", F.lit(1)).alias("b"))), "queries")
-    held = F.struct("point", "vector")
-    blocks = cut_lineage(spark, map_rows(
-        asked.select("vector", "point").distinct().select(held.alias("q")), lambda rows: query_blocks(rows, block), QUERIES, 1),
-        "query_blocks")
+    blocks = cut_lineage(spark, query_blocks(asked.select("point", "vector").distinct(), block), "query_blocks")
     hits = None
     for row in blocks.select("number").collect():
         one = F.broadcast(blocks.filter(F.col("number") == row.number).drop("number"))
