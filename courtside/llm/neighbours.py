@@ -19,10 +19,10 @@ from courtside.llm.rows import map_rows
 from courtside.session import cut_lineage
 
 #: Vectors that serve as pivots, and the vectors they are chosen from: those with the lowest hashes.
-PIVOTS, PIVOT_SAMPLE = 128, 4096
+PIVOTS, PIVOT_SAMPLE = 256, 4096
 
 #: Nearest pivots that represent a vector.
-ORDER = 64
+ORDER = 48
 
 #: Share of a block whose vectors are compared after ranking, and the least number of them.
 RERANK_SHARE, RERANK_LEAST = 0.2, 512
@@ -92,7 +92,7 @@ def build_index(different: DataFrame, pivots: np.ndarray, order: int, block: int
             seen = nearest_pivots(vectors, pivots, order)
             by_pivot = np.argsort(seen.ravel(), kind="stable")
             ends = np.cumsum(np.bincount(seen.ravel(), minlength=len(pivots)))
-            return (ids, vectors.tobytes(), (by_pivot // seen.shape[1]).astype(np.int32).tobytes(),
+            return (ids, vectors.tobytes(), (by_pivot // seen.shape[1]).astype(np.int64).tobytes(),
                     (by_pivot % seen.shape[1]).astype(np.int16).tobytes(), ends.astype(np.int64).tobytes(), 0)
 
         for vector, own_ids in given:
@@ -108,16 +108,16 @@ def build_index(different: DataFrame, pivots: np.ndarray, order: int, block: int
 
 
 def footrule_gains(asked: np.ndarray, posted: np.ndarray, places: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """How much nearer than without a common pivot each vector's order is to the asked one.
+    """Half of how much nearer than without a common pivot each vector's order is to the asked one.
 
     The footrule distance adds up how far each pivot is from its place in the other order, where a
     missing pivot counts as standing behind all others.  Only the asked pivots' files are read.
     """
-    gains = np.zeros(n, np.int32)
+    gains, last = np.zeros(n, np.int16), np.int16(len(asked))
     for place, pivot in enumerate(asked.tolist()):
         part = slice(ends[pivot - 1] if pivot else 0, ends[pivot])
-        there, last = places[part].astype(np.int32), len(asked)
-        gains[posted[part]] += (last - place) + (last - there) - np.abs(there - place)
+        # Half of (last - place) + (last - there) - |there - place|.
+        gains[posted[part]] += last - np.maximum(places[part], np.int16(place))
     return gains
 
 
@@ -125,7 +125,7 @@ def search_block(index: tuple, queries: np.ndarray, asked: np.ndarray, k: int, s
     """The ``k`` nearest vectors of one index block for each query, as (score, id)."""
     ids, vectors, posted, places, ends = index
     vectors = np.frombuffer(vectors).reshape(len(ids), -1)
-    posted, places, ends = (np.frombuffer(b, t) for b, t in ((posted, np.int32), (places, np.int16), (ends, np.int64)))
+    posted, places, ends = (np.frombuffer(b, t) for b, t in ((posted, np.int64), (places, np.int16), (ends, np.int64)))
     wanted = max(least, int(len(ids) * share))
     for query, order in zip(queries, asked, strict=True):
         near = np.arange(len(ids))
