@@ -52,8 +52,10 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
-        special = [regex.escape(t.content) for t in self.encoder.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special) or "(?!)", regex.IGNORECASE)
+        special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)", regex.IGNORECASE)
+        # Most texts lack even the openers, which a plain search tells much sooner.
+        self.openers = {"" if any(map(str.isalpha, t[:2])) else t[:2] for t in special}
         # Pieces come lower-cased and split, so their encoder only has to merge.
         self.merger = Tokenizer.from_file(path)
         self.merger.encode_special_tokens = True
@@ -94,7 +96,7 @@ class WordTokenizer:
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
-        if self.special.search(text):
+        if any(opener in text for opener in self.openers) and self.special.search(text):
             self.encoder.encode_special_tokens = False
             ids = self.ids(self.encoder, text)
             self.encoder.encode_special_tokens = True
