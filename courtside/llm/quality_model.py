@@ -2,11 +2,14 @@
 
 Attention-based multiple-instance learning: a document is a bag of passages with one label.
 Each passage is encoded, a gated attention weight says how much it counts, and the weighted
-mean of the encodings is classified.  Only document labels are needed.
+mean of the encodings is classified.  Only document labels are needed.  Some good texts are also
+learned as bad ones with their words in random order, which labelled text hardly ever shows.
 """
 
 from __future__ import annotations
 
+import random
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,12 @@ PASSAGE_WORDS = 64
 #: Labelled documents that the model is fitted on, those with the lowest hash of their id.
 TRAINING_DOCS = 6000
 
+#: Passages that the model is fitted on of each of them, evenly spread over the text.
+TRAINING_PASSAGES = 64
+
+#: One of so many good training texts is also learned as a bad one, its words in random order.
+SHUFFLED = 4
+
 #: Score from which a document counts as good.
 GOOD = 0.3
 
@@ -30,6 +39,7 @@ CHUNK = 4096
 
 #: Character classes: lower case, upper case, digits, white space, sentence marks, exclamation
 #: marks, other ASCII, non-ASCII bytes.
+SPACE = 3
 CLASSES = np.full(256, 6, np.uint8)
 CLASSES[128:] = 7
 for _number, _characters in enumerate(
@@ -37,21 +47,73 @@ for _number, _characters in enumerate(
 ):
     CLASSES[list(_characters)] = _number
 
-FEATURES = 66
+#: Buckets for hashed words, and as many for hashed pairs of neighbouring words.
+WORD_BUCKETS = 64
+
+FEATURES = 2 * 64 + 2 * WORD_BUCKETS + 2
+
+#: Passages encoded at once.
+ENCODED = 256
+
+
+def encode_words(words: list[bytes]) -> np.ndarray:
+    """One row per passage of the given words, one row of zeros without any.
+
+    A row has rates of character-class pairs, of class pairs at the joints of words, of hashed
+    words and of hashed word pairs, then the share of distinct words and the length of words.
+    """
+    rows = np.zeros((max(1, -(-len(words) // PASSAGE_WORDS)), FEATURES), np.float32)
+    if not words:
+        return rows
+    starts = range(0, len(words), PASSAGE_WORDS)
+    passage = np.arange(len(words)) // PASSAGE_WORDS
+    n_words = np.bincount(passage)
+    kinds = CLASSES[np.frombuffer(b" ".join(words) + b" ", np.uint8)]
+    spaces = np.flatnonzero(kinds == SPACE)  # one after each word
+    edges = np.concatenate([[0], spaces[PASSAGE_WORDS - 1 : -1 : PASSAGE_WORDS] + 1, [len(kinds)]])
+    inside = kinds[:-1] * 8 + kinds[1:]
+    joints = kinds[spaces[:-1] - 1] * 8 + kinds[spaces[:-1] + 1]
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)
+
+    def rates(values: np.ndarray, size: int) -> np.ndarray:
+        places = passage[: len(values)] * size + values.astype(np.int64)
+        return np.bincount(places, minlength=len(rows) * size).reshape(-1, size) / n_words[:, None]
+
+    for row, start, end in zip(rows, edges, edges[1:]):
+        row[:64] = np.bincount(inside[start:end], minlength=64) / (end - start)
+    rows[:, 64:128] = rates(joints, 64)
+    rows[:, 128 : 128 + WORD_BUCKETS] = rates(hashes % WORD_BUCKETS, WORD_BUCKETS)
+    rows[:, 128 + WORD_BUCKETS : -2] = rates(pairs % WORD_BUCKETS, WORD_BUCKETS)
+    rows[:, -2] = [len(set(words[at : at + PASSAGE_WORDS])) for at in starts] / n_words
+    rows[:, -1] = np.minimum(4.0, np.diff(edges) / n_words / 10)
+    return rows
 
 
 def passage_features(text: bytes) -> Iterator[np.ndarray]:
-    """Per passage: rates of character-class pairs, share of distinct words, word length."""
+    """The encoding of each passage of a text."""
+    words = text.split()
+    for start in range(0, max(1, len(words)), ENCODED * PASSAGE_WORDS):
+        yield from encode_words(words[start : start + ENCODED * PASSAGE_WORDS])
+
+
+def training_bags(text: bytes, quality: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A labelled text's passages, and for some good texts those of their words in random order.
+
+    Texts of less than a passage are not shuffled: too little of their order shows.
+    """
+
+    def bag(words: list[bytes]) -> np.ndarray:
+        passages = max(1, -(-len(words) // PASSAGE_WORDS))
+        chosen = np.unique(np.linspace(0, passages - 1, min(passages, TRAINING_PASSAGES)).astype(int))
+        return np.concatenate([encode_words(words[i * PASSAGE_WORDS : (i + 1) * PASSAGE_WORDS]) for i in chosen])
+
     words = text.split()
-    for start in range(0, max(1, len(words)), PASSAGE_WORDS):
-        passage = words[start : start + PASSAGE_WORDS]
-        row = np.zeros(FEATURES, np.float32)
-        if passage:
-            kinds = CLASSES[np.frombuffer(b" ".join(passage) + b" ", np.uint8)]
-            row[:64] = np.bincount(kinds[:-1] * 8 + kinds[1:], minlength=64) / (len(kinds) - 1)
-            row[64] = len(set(passage)) / len(passage)
-            row[65] = min(4.0, len(kinds) / len(passage) / 10)
-        yield row
+    yield quality, bag(words)
+    number = zlib.crc32(text)
+    if quality == 1 and len(words) >= PASSAGE_WORDS and number % SHUFFLED == 0:
+        random.Random(number).shuffle(words)
+        yield 0, bag(words)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -146,7 +208,7 @@ class GatedAttention:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> GatedAttention:
-    """Fit on the texts of at most ``training_docs`` labelled documents.
+    """Fit on at most ``training_docs`` labelled documents, ``TRAINING_PASSAGES`` of each.
 
     Rows of ``labels`` without id or quality are left out.  Without any labelled text the model
     stays untrained.
@@ -160,7 +222,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training_docs: int = TR
 
     def rows(given: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, quality in given:
-            yield doc_id, quality, np.stack(list(passage_features(text))).tobytes()
+            for label, bag in training_bags(text, quality):
+                yield doc_id, label, bag.tobytes()
 
     # At most training_docs labels are broadcast.
     labelled = documents.select("doc_id", utf8("text")).join(F.broadcast(chosen), "doc_id")
