@@ -1,4 +1,4 @@
-"""Quality rules: word statistics, and perplexity under an n-gram model of the corpus itself."""
+"""Quality rules: word statistics, and perplexity under n-gram models of the corpus itself."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.rows import map_rows, utf8
+from courtside.llm.word_order import count_pairs, order_gains, word_pairs
 from courtside.session import cut_lineage
 
 #: Words of a window that counts as repeated when a text has it twice.
@@ -27,6 +28,9 @@ CHUNK = 2_000_000
 #: width, and by so much more over the root of the words, as short texts vary more.
 BAND_WIDTHS, SHORT_TEXTS = 3.0, 20.0
 
+#: A text's words must be likelier in their order than alone, less this over the root of the words.
+ORDER_SLACK = 0.5
+
 #: Odd multipliers of a window's word numbers.
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=REPEAT_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -154,6 +158,8 @@ def measure(documents: DataFrame) -> DataFrame:
     model = spark.sparkContext.broadcast(
         TrigramModel(counts["trigram"].to_numpy(), counts["n"].to_numpy()) if len(counts) else None
     )
+    pairs = count_pairs(documents)
+    order = spark.sparkContext.broadcast(order_gains(pairs, discounts(pairs[pairs > 0])))
 
     def rows(given: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, lang, text in given:
@@ -168,6 +174,7 @@ def measure(documents: DataFrame) -> DataFrame:
                 repeated_lines(text),
                 repeated_words(words),
                 model.value.log_perplexity(text),
+                float(order.value[word_pairs(words)].sum() / max(1, len(words) - 1)),
                 xxhash.xxh3_128_digest(text),
             )
 
@@ -175,7 +182,7 @@ def measure(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", "lang", utf8("text")),
         rows,
         "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, "
-        "n_dup_lines bigint, n_repeat_words bigint, log_perplexity double, text_key binary",
+        "n_dup_lines bigint, n_repeat_words bigint, log_perplexity double, order_gain double, text_key binary",
     )
 
 
@@ -186,8 +193,9 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     repeated windows.  Of the others, those outside their language's perplexity band are not
     ``kept``: too high is noise, too low is boilerplate.  A band lies around the quartiles of the
     distinct texts that did not fail, so a language may be of any difficulty and many copies of
-    one text do not narrow its band; documents without a language have a band of their own.  A
-    null text has no words and fails.  Every row gives one row.
+    one text do not narrow its band; documents without a language have a band of their own.  Nor are
+    texts kept whose words are no likelier in their order than alone, as in shuffled text.  A null
+    text has no words and fails.  Every row gives one row.
     """
     measured = cut_lineage(documents.sparkSession, measure(documents), "text_measures").withColumn(
         "base_failed",
@@ -215,8 +223,10 @@ def judge_texts(documents: DataFrame) -> DataFrame:
         (
             ~F.col("base_failed")
             & F.col("log_perplexity").between(F.col("lower") - slack, F.col("upper") + slack)
+            & (F.col("order_gain") >= -ORDER_SLACK / F.sqrt(F.greatest("n_words", F.lit(1))))
         ).alias("kept"),
         "log_perplexity",
         "lower",
         "upper",
+        "order_gain",
     )
