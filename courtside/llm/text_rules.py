@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.rows import map_rows, utf8
-from courtside.llm.word_order import count_pairs, order_gains, word_pairs
+from courtside.llm.word_order import count_pairs, order_gain, order_gains
 from courtside.session import cut_lineage
 
 #: Words of a window that counts as repeated when a text has it twice.
@@ -28,8 +28,9 @@ CHUNK = 2_000_000
 #: width, and by so much more over the root of the words, as short texts vary more.
 BAND_WIDTHS, SHORT_TEXTS = 3.0, 20.0
 
-#: A text's words must be likelier in their order than alone, less this over the root of the words.
-ORDER_SLACK = 0.5
+#: The order of a text's words must gain half of what the lower quartile of its language does, or
+#: so much a word where that is more; and less by so much over the root of the words.
+ENOUGH_ORDER, ORDER_SLACK = 0.2, 1.0
 
 #: Odd multipliers of a window's word numbers.
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=REPEAT_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -174,7 +175,7 @@ def measure(documents: DataFrame) -> DataFrame:
                 repeated_lines(text),
                 repeated_words(words),
                 model.value.log_perplexity(text),
-                float(order.value[word_pairs(words)].sum() / max(1, len(words) - 1)),
+                order_gain(order.value, words),
                 xxhash.xxh3_128_digest(text),
             )
 
@@ -194,8 +195,8 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     ``kept``: too high is noise, too low is boilerplate.  A band lies around the quartiles of the
     distinct texts that did not fail, so a language may be of any difficulty and many copies of
     one text do not narrow its band; documents without a language have a band of their own.  Nor are
-    texts kept whose words are no likelier in their order than alone, as in shuffled text.  A null
-    text has no words and fails.  Every row gives one row.
+    texts kept whose words stand in no usual order, as in shuffled text.  A null text has no words
+    and fails.  Every row gives one row.
     """
     measured = cut_lineage(documents.sparkSession, measure(documents), "text_measures").withColumn(
         "base_failed",
@@ -205,13 +206,22 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     width = BAND_WIDTHS * (high - low)
     bands = (
         measured.filter(~F.col("base_failed"))
-        .select("lang", "text_key", "log_perplexity")
+        .select("lang", "text_key", "log_perplexity", "order_gain")
         .distinct()
         .groupBy("lang")
-        .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("quartiles"))
-        .select(F.col("lang").alias("band_lang"), (low - width).alias("lower"), (high + width).alias("upper"))
+        .agg(
+            F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("quartiles"),
+            F.percentile_approx("order_gain", 0.25, 10_000).alias("usual_gain"),
+        )
+        .select(
+            F.col("lang").alias("band_lang"),
+            (low - width).alias("lower"),
+            (high + width).alias("upper"),
+            F.least(F.col("usual_gain") / 2, F.lit(ENOUGH_ORDER)).alias("least_gain"),
+        )
     )
-    slack = SHORT_TEXTS / F.sqrt(F.greatest("n_words", F.lit(1)))
+    root = F.sqrt(F.greatest("n_words", F.lit(1)))
+    slack = SHORT_TEXTS / root
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
         "n_words",
@@ -223,10 +233,11 @@ def judge_texts(documents: DataFrame) -> DataFrame:
         (
             ~F.col("base_failed")
             & F.col("log_perplexity").between(F.col("lower") - slack, F.col("upper") + slack)
-            & (F.col("order_gain") >= -ORDER_SLACK / F.sqrt(F.greatest("n_words", F.lit(1))))
+            & (F.col("order_gain") >= F.col("least_gain") - ORDER_SLACK / root)
         ).alias("kept"),
         "log_perplexity",
         "lower",
         "upper",
         "order_gain",
+        "least_gain",
     )
