@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import contamination, language, packing, secrets, simhash
-from courtside.llm.picking import pick_rows
+from courtside.operators.picking import pick_rows
 from courtside.session import cut_lineage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")

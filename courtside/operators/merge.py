@@ -137,8 +137,8 @@ def replace_if_changed(spark: SparkSession, df: DataFrame, table_path: str, key:
     return replace_table(spark, df, table_path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, table_path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as the next version of the stored table and return it."""
     target = version_path(table_path, _next_version(spark, table_path))
-    df.write.parquet(target)
+    df.write.parquet(target, compression=compression)
     return spark.read.parquet(target)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Pages of one compressed file, about 150 MB of text: a reader can't split such a file.
+PAGES_PER_FILE = 10_000
+
 
 def json_page_scan(spark: SparkSession, path: str, schema: StructType | None,
                    recursive: bool = True) -> DataFrame:
@@ -51,8 +54,9 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "error")
 
 
 def json_lines_sink(df: DataFrame, column: str, path: str, mode: str = "error") -> None:
-    """Write the JSON documents in ``column`` one per line to a new folder."""
-    df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+    """Write the JSON documents in ``column`` one per line to a new folder of gzip files."""
+    df.select(F.col(column).alias("value")).write.mode(mode).option("maxRecordsPerFile", PAGES_PER_FILE) \
+        .text(path, compression="gzip")
 
 
 def raw_page_sink(pages: DataFrame, path: str, mode: str = "error") -> None:

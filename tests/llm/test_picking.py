@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.llm.picking import pick_rows
+from courtside.operators.picking import pick_rows
 from courtside.session import cut_lineage
 
 
