@@ -25,3 +25,9 @@ def test_latest_bodies_leave_pages_where_they_are(spark):
     assert not _shuffles(bodies)
     (row,) = bodies.collect()
     assert row.endpoint == "games" and '"id":2' in row.body
+
+
+def test_deduplication_leaves_pages_where_they_are(spark):
+    kept = landing.dedupe_landings(_pages(spark))
+    assert not _shuffles(kept)
+    assert sorted((r.crawl_id, r.fetched_at) for r in kept.collect()) == [(1, T0), (1, T0 + dt.timedelta(1)), (2, T0)]
