@@ -14,12 +14,12 @@ def json_page_scan(spark: SparkSession, path: str, schema: StructType | None,
                    recursive: bool = True) -> DataFrame:
     """Read JSON page files (one page per line) under ``path``.
 
-    Only ``*.json`` files are read, so key lists or label files beside the pages are never
-    parsed as pages; subfolders are read when ``recursive``.  A malformed line fails the job
-    rather than silently becoming a row of nulls.  With ``schema=None`` the schema is
+    Only ``*.json`` and ``*.json.gz`` files are read, so key lists or label files beside the pages
+    are never parsed as pages; subfolders are read when ``recursive``.  A malformed line fails the
+    job rather than silently becoming a row of nulls.  With ``schema=None`` the schema is
     inferred, which depends on the sample and is meant for exploration only.
     """
-    reader = spark.read.option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
+    reader = spark.read.option("mode", "FAILFAST").option("pathGlobFilter", "*.{json,json.gz}")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
@@ -61,6 +61,7 @@ def json_lines_sink(df: DataFrame, column: str, path: str, mode: str = "error")
 
 def raw_page_sink(pages: DataFrame, path: str, mode: str = "error") -> None:
     """Land page rows as compact JSON lines (crawl, feed, page and fetch time as fields, so
-    many pages share a file).  Fetch times keep their microseconds.  By default the folder must
-    not exist."""
-    pages.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    many pages share a gzip file).  Fetch times keep their microseconds.  By default the folder
+    must not exist."""
+    pages.write.mode(mode).option("maxRecordsPerFile", PAGES_PER_FILE) \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path, compression="gzip")

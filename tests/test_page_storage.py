@@ -1,10 +1,13 @@
 """Whole pages are neither shuffled nor sorted to be stored, and their JSON text is compressed."""
 
 import datetime as dt
+import glob
+import os
 
 
 from courtside import schemas
 from courtside.plans import landing
+from courtside.sources import files
 
 T0 = dt.datetime(2024, 1, 1)
 META = {"total_pages": 1, "current_page": 1}
@@ -31,3 +34,11 @@ def test_deduplication_leaves_pages_where_they_are(spark):
     kept = landing.dedupe_landings(_pages(spark))
     assert not _shuffles(kept)
     assert sorted((r.crawl_id, r.fetched_at) for r in kept.collect()) == [(1, T0), (1, T0 + dt.timedelta(1)), (2, T0)]
+
+
+def test_page_files_are_compressed_and_read_back(spark, scratch):
+    path = os.path.join(scratch, "pages")
+    files.raw_page_sink(_pages(spark).where("data is not null"), path)
+    written = glob.glob(f"{path}/part-*")
+    assert written and all(name.endswith(".json.gz") for name in written)
+    assert files.json_page_scan(spark, path, schemas.GAME_PAGES_SCHEMA).count() == 3
