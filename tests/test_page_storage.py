@@ -4,8 +4,9 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql.readwriter import DataFrameWriter
 
-from courtside import schemas
+from courtside import jobs, schemas
 from courtside.plans import landing
 from courtside.sources import files
 
@@ -42,3 +43,11 @@ def test_page_files_are_compressed_and_read_back(spark, scratch):
     written = glob.glob(f"{path}/part-*")
     assert written and all(name.endswith(".json.gz") for name in written)
     assert files.json_page_scan(spark, path, schemas.GAME_PAGES_SCHEMA).count() == 3
+
+
+def test_validation_writes_without_sorting_pages(spark, odd, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("partitioned writes sort whole pages")
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    checked = jobs.page_validation(spark, odd)
+    assert checked.where("reason = 'ok'").count() and checked.where("reason <> 'ok'").count()
