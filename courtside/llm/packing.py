@@ -73,27 +73,43 @@ class WordTokenizer:
     def ids(encoder: Tokenizer, text: str) -> np.ndarray:
         return np.array(encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    @staticmethod
+    def split(word: bytes) -> list[str] | None:
+        """The lower-case pieces of a plain word, whose ASCII letters are lower-case already.
+
+        Most words are letters with at most one mark after them, which needs no pattern.
+        """
+        if word.isalpha():  # ASCII letters only
+            return [word.decode()]
+        if word[:-1].isalpha() and 33 <= word[-1] <= 126:
+            return [word[:-1].decode(), chr(word[-1])]
+        text = word.decode()
+        if not PLAIN.fullmatch(text):
+            return None
+        return [text.lower()] if text.isalpha() else PIECES.findall(text.lower())
+
     def learn(self, words: set[bytes]) -> None:
         """Encode new words: plain ones by their pieces, all new pieces in one call."""
-        split = {}
+        known, split, new = self.pieces, [], {}
         for word in words:
-            if word.isalpha():  # ASCII letters only
-                split[word] = [word.decode().lower()]
-            elif PLAIN.fullmatch(text := word.decode()):
-                split[word] = PIECES.findall(text.lower())
-            else:
-                self.words[word] = self.ids(self.encoder, text).tobytes()
-        new = list({p for pieces in split.values() for p in pieces if p not in self.pieces})
+            pieces = self.split(word)
+            if pieces is None:
+                self.words[word] = self.ids(self.encoder, word.decode()).tobytes()
+                continue
+            split.append((word, pieces))
+            for piece in pieces:
+                if piece not in known:
+                    new[piece] = None
         ids = self.ids(self.merger, " ".join(new))
         last = np.flatnonzero(self.ends[ids]) + 1
         if len(last) != len(new):
             raise ValueError("the tokenizer does not end every word with a word-end token")
         data, start = ids.tobytes(), 0
         for piece, end in zip(new, (last * 4).tolist(), strict=True):
-            self.pieces[piece] = data[start:end]
+            known[piece] = data[start:end]
             start = end
-        for word, pieces in split.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
+        for word, pieces in split:
+            self.words[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
         if any(opener in text for opener in self.openers) and self.special.search(text):
@@ -105,10 +121,10 @@ class WordTokenizer:
             self.words.clear()
         if len(self.pieces) > CACHE_WORDS:
             self.pieces.clear()
-        words = text.encode().split()
-        if new := {w for w in words if w not in self.words}:
+        words = text.encode().lower().split()  # ASCII case never changes the ids
+        if new := set(words).difference(self.words):
             self.learn(new)
-        return b"".join([self.words[w] for w in words])
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def kept_encoder(path: str) -> WordTokenizer:
