@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.ordered import same_group
@@ -102,10 +102,13 @@ def merge_by_key(
         places = [F.struct(*[F.col(f"{side}.{o}") for o in order]) for side in ("new", "old")]
         newer &= F.col("old").isNull() | (places[0] >= places[1])
     both = old.join(new, same, "full_outer")
-    if both.where(newer & ~F.col("old").eqNullSafe(F.col("new"))).isEmpty():
+    # Written once too, so that stored and new rows are shuffled only once.
+    merged = cut_lineage(spark, both.select(
+        F.when(newer, F.col("new")).otherwise(F.col("old")).alias("row"),
+        (newer & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed")), "merged_rows")
+    if merged.where("changed").isEmpty():
         return current
-    merged = both.select(F.when(newer, F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
-    return replace_table(spark, merged, table_path)
+    return replace_table(spark, merged.select("row.*"), table_path)
 
 
 def merge_groups(spark: SparkSession, updates: DataFrame, table_path: str, group: str) -> DataFrame:
@@ -124,12 +127,20 @@ def merge_groups(spark: SparkSession, updates: DataFrame, table_path: str, group
     return replace_table(spark, current.join(groups, same, "left_anti").unionByName(new), table_path)
 
 
+def _digest(df: DataFrame) -> Row:
+    """The number of rows and a hash of them all, in any order."""
+    return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first()
+
+
 def replace_if_changed(spark: SparkSession, df: DataFrame, table_path: str, key: str) -> DataFrame:
     """Make ``df``, one row per ``key``, the stored table, unless it already is; return it."""
     current = read_stored(spark, table_path)
     if current is None:
         return replace_table(spark, df, table_path)
     df = cut_lineage(spark, df, "merge_updates")
+    # Different digests prove a change; only equal ones need the rows compared.
+    if _digest(df) != _digest(current.select(*df.columns)):
+        return replace_table(spark, df, table_path)
     new, old = (t.select(F.struct(*df.columns).alias(side)) for t, side in ((df, "new"), (current, "old")))
     both = new.join(old, same_group([F.col(f"new.{key}")], [F.col(f"old.{key}")]), "full_outer")
     if both.where(~F.col("new").eqNullSafe(F.col("old"))).isEmpty():
@@ -137,7 +148,7 @@ def replace_if_changed(spark: SparkSession, df: DataFrame, table_path: str, key:
     return replace_table(spark, df, table_path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table_path: str, compression: str | None = None) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, table_path: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` as the next version of the stored table and return it."""
     target = version_path(table_path, _next_version(spark, table_path))
     df.write.parquet(target, compression=compression)

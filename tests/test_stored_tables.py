@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside import jobs
 from courtside.functions.columns import clean_id_text, id_text_status, minutes_seconds
+from courtside.operators import merge
 from courtside.operators.merge import committed_versions, merge_by_key, merge_groups
 from courtside.plans import lines, report_store, statement
 from courtside.sources import fetch, files
@@ -37,6 +38,16 @@ def test_merge_keeps_columns_and_null_keys(spark, scratch):
     assert {tuple(r) for r in got.collect()} == {("a", 1, 5), ("n", None, 1), ("b", 2, 1)}
 
 
+def test_a_changed_table_is_replaced_without_joining_it(spark, scratch, monkeypatch):
+    table, ddl = f"{scratch}/t", "id BIGINT, x BIGINT"
+    merge.replace_if_changed(spark, spark.createDataFrame([(1, 1), (None, 2)], ddl), table, "id")
+    merge.replace_if_changed(spark, spark.createDataFrame([(None, 2), (1, 1)], ddl), table, "id")
+    assert committed_versions(spark, table) == [1]
+    monkeypatch.delattr(merge, "same_group")  # what the join needs
+    got = merge.replace_if_changed(spark, spark.createDataFrame([(1, 2), (None, 1)], ddl), table, "id")
+    assert {tuple(r) for r in got.collect()} == {(1, 2), (None, 1)}
+
+
 def test_report_from_files_equals_the_report_from_tables(spark, odd):
     assert_same(jobs.report_from_page_files(spark, odd), duck(odd), statement("box_score_report"))
 
