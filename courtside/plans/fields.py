@@ -1,83 +1,69 @@
 """Fields that the API sends and the declared page schemas lack.
 
-Landed page rows hold only declared fields.  The whole bodies are kept beside them as VARIANT
-values, so a field that the API adds is neither lost nor in the way, and can be found here.
+Landed page rows hold only declared fields.  The whole bodies are kept beside them, as VARIANT
+values or as text, so a field that the API adds is neither lost nor in the way, and can be found here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections import Counter
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from courtside.session import cut_lineage
+JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
-MEMBERS = "map<string, variant>"
 
-
-def _member(name: str) -> Callable[[Column], Column]:
-    return lambda value: F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def _objects(values: Column, path: str, declared: DataType) -> Iterator[tuple[Column, str, list[str]]]:
-    """Every declared kind of object below ``values``, an array of variants: (the objects, their
-    path, the names they declare)."""
-    if isinstance(declared, ArrayType):
-        inner = F.transform(values, lambda v: F.try_variant_get(v, "$", "array<variant>"))
-        yield from _objects(F.flatten(F.filter(inner, lambda v: v.isNotNull())), path, declared.elementType)
+def known_names(declared: DataType) -> tuple[set, list] | list | None:
+    """What a declared type says of a value: an object's names and those of its fields that have
+    more in them, or a list of one for an array."""
     if isinstance(declared, StructType):
-        yield values, path, declared.fieldNames()
-        for field in declared:
-            if isinstance(field.dataType, (ArrayType, StructType)):
-                yield from _objects(F.transform(values, _member(field.name)), f"{path}{field.name}.", field.dataType)
-
-
-def _members(objects: Column, path: Column, declared: list[str]) -> Column:
-    """The members of the objects that are not ``declared``, as (path, value)."""
-    def unknown(value: Column) -> Column:
-        members = F.map_entries(F.coalesce(F.try_variant_get(value, "$", MEMBERS), F.create_map().cast(MEMBERS)))
-        return F.filter(members, lambda m: ~m["key"].isin(declared)) if declared else members
-    return F.transform(F.flatten(F.transform(objects, unknown)), lambda m: F.struct(
-        F.concat(path, m["key"]).alias("path"), m["value"].alias("value")))
-
-
-def json_type(value: Column) -> Column:
-    """object, array, string, number, boolean or null."""
-    name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return F.when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array") \
-        .when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null") \
-        .otherwise("number")
+        inner = [(field.name, known_names(field.dataType)) for field in declared]
+        return {name for name, _ in inner}, [(name, names) for name, names in inner if names]
+    return [known_names(declared.elementType)] if isinstance(declared, ArrayType) else None
+
+
+def count_undeclared(body: str, declared: tuple[set, list]) -> Counter:
+    """How often the body has each (path, JSON type) that is not declared."""
+    found = Counter()
+    # Values to look into, each with the start of its fields' paths.
+    known, unknown = [(json.loads(body), "", declared)], []
+    while known:
+        value, start, names = known.pop()
+        if isinstance(value, list) and isinstance(names, list):
+            known.extend([(v, start, names[0]) for v in value])
+        elif isinstance(value, dict) and isinstance(names, tuple):
+            unknown.extend([(v, start + name) for name, v in value.items() if name not in names[0]])
+            known.extend([(value[name], f"{start}{name}.", inner) for name, inner in names[1] if name in value])
+    while unknown:
+        value, path = unknown.pop()
+        found[path, JSON_TYPES.get(type(value), "number")] += 1
+        if isinstance(value, list):
+            unknown.extend([(v, path) for v in value])
+        elif isinstance(value, dict):
+            unknown.extend([(v, f"{path}.{name}") for name, v in value.items()])
+    return found
 
 
 def undeclared_fields(bodies: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """Every field path in the bodies (``endpoint``, ``body`` VARIANT) that is not declared.
+    """Every field path in the bodies (``endpoint``, ``body`` VARIANT or JSON text) that is not declared.
 
     ``declared`` gives each endpoint's body schema.  One row per ``endpoint``, ``path``,
     ``json_type`` with the number ``n`` of such values.  Paths join names with dots and skip
-    array positions; an undeclared object has a row, and so have its fields.  The known part of
-    a body is walked by its schema, so only unknown values leave the scan; these are followed
-    level by level as deep as they go.
+    array positions; an undeclared object has a row, and so have its fields.  Each body is read
+    once, where it lies, and only counts leave it.
     """
-    spark, level = bodies.sparkSession, None
-    for endpoint, ddl in declared.items():
-        found = F.concat(*[_members(values, F.lit(path), names) for values, path, names
-                           in _objects(F.array("body"), "", StructType.fromDDL(ddl))])
-        part = bodies.where(F.col("endpoint") == endpoint).select("endpoint", F.inline(found))
-        level = part if level is None else level.unionByName(part)
-    counts = []
-    while True:
-        level = cut_lineage(spark, level.withColumn("json_type", json_type(F.col("value"))), "unknown_fields")
-        counts.append(level.groupBy("endpoint", "path", "json_type").agg(F.count(F.lit(1)).alias("n")))
-        objects = level.where("json_type = 'object'").select(
-            "endpoint", F.inline(_members(F.array("value"), F.concat("path", F.lit(".")), [])))
-        elements = level.where("json_type = 'array'").select(
-            "endpoint", "path", F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("value"))
-        level = objects.unionByName(elements)
-        if level.isEmpty():
-            break
-    total = counts[0]
-    for more in counts[1:]:
-        total = total.unionByName(more)
-    return total.groupBy("endpoint", "path", "json_type").agg(F.sum("n").alias("n"))
+    names = {endpoint: known_names(StructType.fromDDL(ddl)) for endpoint, ddl in declared.items()}
+
+    # Rows reach a plain function in small batches; bodies are too large for Arrow's.
+    @F.udf("array<struct<path: string, json_type: string, n: bigint>>", useArrow=False)
+    def undeclared(endpoint: str, body: str) -> list[tuple]:
+        return [(*field, n) for field, n in count_undeclared(body, names[endpoint]).items()]
+
+    body = F.col("body") if isinstance(bodies.schema["body"].dataType, StringType) else F.to_json("body")
+    return bodies.where(F.col("endpoint").isin(*names) & F.col("body").isNotNull()) \
+        .select("endpoint", F.inline(undeclared("endpoint", body))) \
+        .groupBy("endpoint", "path", "json_type").agg(F.sum("n").alias("n"))

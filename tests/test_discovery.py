@@ -19,11 +19,21 @@ def test_undeclared_fields_at_any_depth(spark):
               '{"data":null,"meta":3}', '{"data":[{"id":null,"t":{"new":"text"}}]}']
     given = spark.createDataFrame([("g", b) for b in bodies] + [("other", '{"z":1}')], "endpoint STRING, body STRING") \
         .select("endpoint", F.parse_json("body").alias("body"))
-    found = fields.undeclared_fields(given, {"g": "data array<struct<id:bigint,t:struct<id:bigint>>>, meta struct<n:bigint>"})
+    declared = {"g": "data array<struct<id:bigint,t:struct<id:bigint>>>, meta struct<n:bigint>"}
+    found = fields.undeclared_fields(given, declared)
     assert {(r.path, r.json_type, r.n) for r in found.collect()} == {
         ("extra", "number", 1), ("data.x", "object", 1), ("data.X", "string", 1), ("data.ID", "boolean", 1),
         ("data.t.new", "array", 1), ("data.t.new", "number", 1), ("data.t.new", "object", 1),
         ("data.t.new", "string", 1), ("data.t.new.a", "null", 1)}
+    assert sorted(fields.undeclared_fields(given.withColumn("body", F.to_json("body")), declared).collect()) == sorted(found.collect())
+
+
+def test_undeclared_fields_leave_only_counts(spark):
+    # Made-up bodies whose new field holds long texts.
+    given = spark.range(200).select(F.lit("g").alias("endpoint"), F.to_json(F.struct(
+        F.array_repeat(F.struct(F.repeat(F.lit("x"), 1000).alias("new")), 50).alias("data"))).alias("body"))
+    found = fields.undeclared_fields(given, {"g": "data array<struct<id:bigint>>"})
+    assert [tuple(r) for r in found.collect()] == [("g", "data.new", "string", 10_000)]
 
 
 def edits(a, b):

@@ -4,10 +4,12 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from courtside import jobs, schemas
 from courtside.plans import landing
+from courtside.session import small_batches
 from courtside.sources import files
 
 T0 = dt.datetime(2024, 1, 1)
@@ -51,3 +53,12 @@ def test_validation_writes_without_sorting_pages(spark, odd, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
     checked = jobs.page_validation(spark, odd)
     assert checked.where("reason = 'ok'").count() and checked.where("reason <> 'ok'").count()
+
+
+def test_small_batches_hold_only_within(spark):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), small_batches(spark, 7):
+        assert spark.conf.get(name) == "7"
+        raise ValueError
+    assert spark.conf.get(name) == before
