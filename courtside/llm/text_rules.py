@@ -1,4 +1,4 @@
-"""Quality rules: word statistics, and perplexity under n-gram models of the corpus itself."""
+"""Quality rules: word statistics, and perplexity under word and letter n-gram models of the corpus itself."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.rows import map_rows, utf8
 from courtside.llm.word_order import count_pairs, order_gain, order_gains
+from courtside.llm.word_pairs import score_pairs
 from courtside.session import cut_lineage
 
 #: Words of a window that counts as repeated when a text has it twice.
@@ -32,6 +33,10 @@ BAND_WIDTHS, SHORT_TEXTS = 3.0, 20.0
 #: so much a word where that is more; and less by so much over the root of the words.
 ENOUGH_ORDER, ORDER_SLACK = 0.2, 1.0
 
+#: Neighbouring words must gain so much of what the lower quartile of their language gains for being
+#: neighbours in other texts too.
+ENOUGH_PAIRS = 0.5
+
 #: Odd multipliers of a window's word numbers.
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=REPEAT_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -195,29 +200,37 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     ``kept``: too high is noise, too low is boilerplate.  A band lies around the quartiles of the
     distinct texts that did not fail, so a language may be of any difficulty and many copies of
     one text do not narrow its band; documents without a language have a band of their own.  Nor are
-    texts kept whose words stand in no usual order, as in shuffled text.  A null text has no words
-    and fails.  Every row gives one row.
+    texts kept whose words stand in no usual order, as in shuffled text: by the kinds of neighbouring
+    words, and by how likely each word is after the one before it in the other texts.  A null text has
+    no words and fails.  Every row gives one row.
     """
-    measured = cut_lineage(documents.sparkSession, measure(documents), "text_measures").withColumn(
+    spark = documents.sparkSession
+    pairs = cut_lineage(spark, score_pairs(documents), "pair_scores")
+    measured = cut_lineage(spark, measure(documents).join(pairs, "text_key", "left"), "text_measures").withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
     )
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     width = BAND_WIDTHS * (high - low)
+    pair_low, pair_high = F.col("pair_quartiles")[0], F.col("pair_quartiles")[1]
     bands = (
         measured.filter(~F.col("base_failed"))
-        .select("lang", "text_key", "log_perplexity", "order_gain")
+        .select("lang", "text_key", "log_perplexity", "order_gain", "pair_gain", "pair_perplexity")
         .distinct()
         .groupBy("lang")
         .agg(
             F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("quartiles"),
             F.percentile_approx("order_gain", 0.25, 10_000).alias("usual_gain"),
+            F.percentile_approx("pair_gain", 0.25, 10_000).alias("usual_pair_gain"),
+            F.percentile_approx("pair_perplexity", [0.25, 0.75], 10_000).alias("pair_quartiles"),
         )
         .select(
             F.col("lang").alias("band_lang"),
             (low - width).alias("lower"),
             (high + width).alias("upper"),
             F.least(F.col("usual_gain") / 2, F.lit(ENOUGH_ORDER)).alias("least_gain"),
+            (F.col("usual_pair_gain") * ENOUGH_PAIRS).alias("least_pair_gain"),
+            (pair_high + BAND_WIDTHS * (pair_high - pair_low)).alias("pair_upper"),
         )
     )
     root = F.sqrt(F.greatest("n_words", F.lit(1)))
@@ -234,10 +247,16 @@ def judge_texts(documents: DataFrame) -> DataFrame:
             ~F.col("base_failed")
             & F.col("log_perplexity").between(F.col("lower") - slack, F.col("upper") + slack)
             & (F.col("order_gain") >= F.col("least_gain") - ORDER_SLACK / root)
+            & (F.col("pair_gain") >= F.col("least_pair_gain") - ORDER_SLACK / root)
+            & (F.col("pair_perplexity") <= F.col("pair_upper") + slack)
         ).alias("kept"),
         "log_perplexity",
         "lower",
         "upper",
         "order_gain",
         "least_gain",
+        "pair_gain",
+        "least_pair_gain",
+        "pair_perplexity",
+        "pair_upper",
     )
