@@ -31,8 +31,9 @@ STEPS = 64
 #: Documents of a pattern, at most.
 PATTERN_DOCS = 3
 
-#: Entries of a task's word cache; it is emptied when full.
-CACHE_WORDS = 200_000
+#: Entries of a worker's word cache, about 150 MB; it is emptied when full.  Corpora have many rare
+#: words, and a smaller cache spends most of the time on learning them again.
+CACHE_WORDS = 800_000
 
 #: Words whose normal form is known to be their lower case: ASCII and precomposed Latin.
 PLAIN = regex.compile(r"[!-~À-įı-ſ]+")
