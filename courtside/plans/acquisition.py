@@ -29,10 +29,11 @@ def land_feeds(spark: SparkSession, feeds: DataFrame, transport: Callable, body_
                bodies_path: str | None = None, max_pages: int | None = None, **options) -> DataFrame:
     """Fetch every page of the feeds (endpoint, feed) and land them; returns the page rows."""
     responses = fetch.fetch_feeds(spark, feeds, transport, body_schema, name, max_pages, **options)
-    log = fetch.request_log(responses, crawl_id)
     if log_path:
-        log.write.mode("append").parquet(log_path)
-    fetch.require_all_pages(log, refused=True)
+        fetch.request_log(responses, crawl_id).write.mode("append").parquet(log_path)
+    # Parquet's statistics skip the responses where every last answer was a page.
+    unanswered = responses.where(F.col("final") & ~F.col("http_status").eqNullSafe(200))
+    fetch.require_all_pages(fetch.request_log(unanswered, crawl_id), refused=True)
     landed = fetch.land_responses(responses, body_schema, crawl_id)
     if pages_path:
         landed.write.mode("append").parquet(pages_path)

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtside import schemas
 from courtside.session import new_output_dir
@@ -133,15 +134,13 @@ def fetch_and_store(spark: SparkSession, requests: DataFrame, transport: Callabl
 def land_responses(responses: DataFrame, body_schema: str, crawl_id: int) -> DataFrame:
     """Final responses as landed page rows: ``data`` and ``meta`` parsed from a 200 body,
     null for error responses.  A 200 body that is not valid JSON fails the job."""
-    final = responses.where(F.col("final"))
-    parsed = F.from_json(F.col("body"), body_schema, {"mode": "FAILFAST"})
-    ok = F.col("http_status") == 200
-    return final.select(
+    page_body = F.when(F.col("http_status") == 200, F.col("body"))
+    # A step of its own, so that each body is parsed once for both data and meta.
+    return responses.where(F.col("final")).select(
         F.lit(crawl_id).cast("bigint").alias("crawl_id"), "feed", "page",
         F.col("requested_at").alias("fetched_at"),
-        F.when(ok, parsed["data"]).alias("data"),
-        F.when(ok, parsed["meta"]).alias("meta"),
-    )
+        F.from_json(page_body, body_schema, {"mode": "FAILFAST"}).alias("parsed"),
+    ).select("crawl_id", "feed", "page", "fetched_at", "parsed.data", "parsed.meta")
 
 
 def request_log(responses: DataFrame, crawl_id: int) -> DataFrame:
@@ -153,12 +152,16 @@ def request_log(responses: DataFrame, crawl_id: int) -> DataFrame:
 
 
 def _later_pages(first: DataFrame, body_schema: str) -> DataFrame:
-    """Requests for pages 2..total_pages of every feed whose page 1 came back."""
-    meta = F.from_json(F.col("body"), body_schema, {"mode": "FAILFAST"})["meta"]
+    """Requests for pages 2..total_pages of every feed whose page 1 came back.
+
+    Only ``meta`` is parsed here; the records are when the page lands.
+    """
+    meta = StructType([StructType.fromDDL(body_schema)["meta"]])
     totals = first.where(F.col("final") & (F.col("http_status") == 200)).select(
-        "endpoint", "feed", meta["total_pages"].alias("n"))
-    return totals.where(F.col("n") >= 2).select(
-        "endpoint", "feed", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n"))).alias("page"))
+        "endpoint", "feed", F.from_json("body", meta, {"mode": "FAILFAST"})["meta"]["total_pages"].alias("n"))
+    # A filter on n would parse the bodies of longer feeds twice.
+    later = F.when(F.col("n") >= 2, F.sequence(F.lit(2).cast("bigint"), F.col("n")))
+    return totals.select("endpoint", "feed", F.explode(later).alias("page"))
 
 
 def landed_bodies(responses: DataFrame, crawl_id: int) -> DataFrame:

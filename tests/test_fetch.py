@@ -96,6 +96,38 @@ def test_empty_feed_stops_after_page_one(spark):
     assert len(rows) == 1 and rows[0].data == [] and rows[0].meta.total_pages == 0
 
 
+def test_each_body_is_parsed_once(spark):
+    page = _page([_line(1, 7)], 1, 25, 26)
+    # Made-up responses: a page, a refusal, a timeout, an answer without a body and a first attempt.
+    rows = [("stats", "a", 1, 1, None, 200, None, 1, 1, True, page), ("stats", "b", 1, 1, None, 404, "no", 1, 1, True, page),
+            ("stats", "c", 1, 1, None, None, "timeout", 1, None, True, None), ("stats", "d", 1, 1, None, 200, None, 1, None, True, None),
+            ("stats", "e", 1, 1, None, 503, "busy", 1, 4, False, "busy")]
+    responses = spark.createDataFrame(rows, fetch.RESPONSE_DDL)
+    landed = fetch.land_responses(responses, schemas.STAT_BODY_SCHEMA, 5)
+    later = fetch._later_pages(responses, schemas.STAT_BODY_SCHEMA)
+    got = {r.feed: (r.data and r.data[0].id, r.meta and r.meta.total_pages) for r in landed.collect()}
+    assert got == {"a": (1, 2), "b": (None, None), "c": (None, None), "d": (None, None)}
+    assert [tuple(r) for r in later.collect()] == [("stats", "a", 2)]
+    for df in (landed, landed.select("data.id", "meta.total_count"), later):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_a_page_that_times_out_lands_nothing(spark, scratch):
+    import os
+
+    from courtside.plans import acquisition
+    pages = os.path.join(scratch, "pages")
+
+    def land(api):
+        return acquisition.land_feeds(spark, _feeds(spark), api, schemas.STAT_BODY_SCHEMA, 5, "t_timeout", pages,
+                                      max_attempts=2, backoff=0.0)
+    with pytest.raises(RuntimeError, match=r"game_ids\[\]=7 page 1, .*game_ids\[\]=8 page 1"):
+        land(BoxScoreApi(failures_before_success=2))
+    assert not os.path.exists(pages)
+    # One timeout before each page does no harm.
+    assert land(BoxScoreApi(failures_before_success=1)).count() == spark.read.parquet(pages).count() == 3
+
+
 class CountingGames:
     """Serves a five-page unfiltered game feed and records every page it was asked for."""
 
