@@ -62,3 +62,20 @@ def test_small_batches_hold_only_within(spark):
         assert spark.conf.get(name) == "7"
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_owed_pages_come_from_one_scan_of_page_keys(spark, scratch):
+    def page(crawl, feed, number, total, day=0, landed=True):
+        # Made-up landings for the test.
+        meta = {"total_pages": total, "current_page": number}
+        return crawl, feed, number, T0 + dt.timedelta(day), [] if landed else None, meta if landed else None
+    rows = [page(1, "a", 2, 5), page(1, "a", 2, 5), page(1, "a", 4, 4, 1), page(1, "a", 7, 3), page(1, "a", 3, 9, landed=False),
+            page(2, "a", 1, 2, 1), page(2, "a", 2, 3, 1), page(3, "a", 1, 0), page(3, "b", 1, None), page(4, "a", 1, 2, landed=False),
+            # Landings without a crawl or feed can't be told apart, so none of their pages counts as landed.
+            page(None, "a", 1, 2), page(5, None, 1, 1)]
+    spark.createDataFrame(rows, schemas.GAME_PAGES_SCHEMA).write.parquet(f"{scratch}/pages")
+    owed = landing.missing_pages_restart({"game_pages": spark.read.schema(schemas.GAME_PAGES_SCHEMA).parquet(f"{scratch}/pages")})
+    assert sorted((r.crawl_id or 0, r.feed or "", r.page) for r in owed.collect()) == [
+        (0, "a", 1), (0, "a", 2), (1, "a", 1), (1, "a", 3), (5, "", 1)]
+    plan = owed._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "data:array<struct<id:bigint>>" in plan
